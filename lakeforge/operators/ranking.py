@@ -18,11 +18,15 @@ def rank_top_n(df: DataFrame, group: Sequence[str], item: Sequence[str], amount:
     return totals.withColumn(rank_name, F.rank().over(w)).where(F.col(rank_name) <= n)
 
 
-def dedup_keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """First whole row per key by ``order`` (``dropDuplicates`` would keep an arbitrary one)."""
-    o = [col(c) if isinstance(c, str) else c for c in order]
-    w = Window.partitionBy(*[col(k) for k in keys]).orderBy(*o)
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+def dedup_keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """First whole row per key by ascending ``order`` (``dropDuplicates`` would keep an arbitrary one).
+
+    A ``min_by`` aggregate rather than a window: it combines map-side, so a key holding a large
+    share of the rows never has to be sorted in one task."""
+    rest = [c for c in df.columns if c not in keys]
+    first = F.min_by(F.struct(*[col(c) for c in rest]), F.struct(*[col(c) for c in order])).alias("_first")
+    return df.groupBy(*[col(k) for k in keys]).agg(first).select(*[col(k) for k in keys], "_first.*") \
+        .select(*[col(c) for c in df.columns])
 
 
 def sort_rows(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from lakeforge.functions.dates import age_years, band
 from lakeforge.operators.quantiles import exact_quantiles, grouped_with_quantiles
 from lakeforge.operators.ranking import top_k
+from lakeforge.operators.windows import distributed_lag
 from lakeforge.plans.films import FilmModel
 
 TOP_TITLES = 20
@@ -125,9 +126,9 @@ def franchise_vs_standalone(spark: SparkSession, root: str) -> DataFrame:
 def franchise_release_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Each franchise film after the first, by whole years (days / 365) since the previous one."""
     films = _model(spark, root).films.where(F.col("collection_id").isNotNull() & F.col("release_date").isNotNull())
-    w = Window.partitionBy("collection_id").orderBy("release_date", "film_id")
-    gaps = films.select("film_id", "roi", "rating", "release_date",
-                        F.lag("release_date").over(w).alias("_prev")).where(F.col("_prev").isNotNull())
+    gaps = distributed_lag(films.select("collection_id", "film_id", "roi", "rating", "release_date"),
+                           ["collection_id"], ["release_date", "film_id"], "release_date", "_prev")
+    gaps = gaps.where(F.col("_prev").isNotNull())
     df = gaps.select(F.when(age_years("_prev", "release_date") < FRANCHISE_GAP_YEARS, F.lit("under_4"))
                      .otherwise(F.lit("4_or_more")).alias("gap_band"), "roi", "rating")
     return grouped_with_quantiles(df, ["gap_band"], [F.count(F.lit(1)).alias("films")],
@@ -211,5 +212,5 @@ def star_fanout_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def model_constraint_violations(spark: SparkSession, root: str) -> DataFrame:
     from lakeforge.operators.quality import check_constraints, galaxy_constraints
-    tables = _model(spark, root).tables()
+    tables = _model(spark, root).materialized_tables()
     return check_constraints(tables, galaxy_constraints())

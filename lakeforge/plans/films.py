@@ -26,6 +26,7 @@ from lakeforge.columns import table
 from lakeforge.functions import finance, nested, numbers, tags, text
 from lakeforge.operators.aggregates import collapse_first, merge_sets
 from lakeforge.operators.keys import surrogate_keys
+from lakeforge.session import checkpoint_root
 
 FOCUS_GENRES = ("Crime", "War")
 # Genre listing files are named genre-{code}-{from}-{to}-{batch}.json; these are the focus codes.
@@ -238,12 +239,15 @@ def build_films(credits: DataFrame, details: DataFrame) -> DataFrame:
 class FilmModel:
     """The Refined model over Trusted credits and details.
 
-    ``films`` is the unkeyed fact (cheap, no materialisation) used by the analyses; the ``*_dim``
-    and ``fact`` properties add dense keys and materialise through reliable checkpoints.
+    ``films`` (film grain, derived measures and list columns) is materialised once with a reliable
+    checkpoint: every analysis, dimension and bridge reads it several times, and recomputing it
+    would repeat the credit deduplication and both per-film reductions each time.  Keys are
+    assigned from that materialised table, so range sampling never re-runs the cleaning either.
     """
 
     credits: DataFrame
     details: DataFrame
+    materialize: bool = True
 
     @classmethod
     def from_raw(cls, spark: SparkSession, root: str) -> "FilmModel":
@@ -260,7 +264,16 @@ class FilmModel:
 
     @cached_property
     def films(self) -> DataFrame:
-        return build_films(self.credits, self.details)
+        films = build_films(self.credits, self.details)
+        if not self.materialize:
+            return films
+        checkpoint_root(films.sparkSession)
+        return films.checkpoint(eager=True)
+
+    @cached_property
+    def keyed_films(self) -> DataFrame:
+        """``films`` with film_key = 1..N in film_id order."""
+        return surrogate_keys(self.films, ["film_id"], "film_key")
 
     # -- bridge pairs (natural keys) ------------------------------------------------------
     def with_members(self, member: str, columns=("film_id",)) -> DataFrame:
@@ -335,8 +348,7 @@ class FilmModel:
     @cached_property
     def fact(self) -> DataFrame:
         """Fact with film_key and the foreign keys to franchise, details and language."""
-        keyed = surrogate_keys(self.films.select(*FACT_COLUMNS, *[c for c in DESCRIPTIVE_COLUMNS]),
-                               ["film_id"], "film_key")
+        keyed = self.keyed_films.select("film_key", *FACT_COLUMNS, *DESCRIPTIVE_COLUMNS)
         fr = self.franchise_dim.select("franchise_key", "collection_id", "collection_name")
         de = self.details_dim
         la = self.language_dim
@@ -370,6 +382,14 @@ class FilmModel:
         return self._bridge(self.artist_pairs, self.artist_dim.select("artist_name", "artist_key"),
                             "artist_name", "artist_key")
 
+    def materialized_tables(self) -> dict[str, DataFrame]:
+        """The twelve tables with each one materialised once, as the model job's writes do, so
+        checks that read a table several times never recompute it."""
+        out = {}
+        for name, df in self.tables().items():
+            out[name] = df if name.startswith("dim_") else df.checkpoint(eager=True)  # dims are keyed checkpoints
+        return out
+
     def tables(self) -> dict[str, DataFrame]:
         """The twelve Refined tables; bridges carry both the film key and the member key."""
         keys = self.fact.select("film_id", "film_key")
@@ -463,7 +483,7 @@ def run_galaxy_job(spark: SparkSession, credits_path: str, details_path: str, re
 # ---------------------------------------------------------------- query entry points
 
 def galaxy_model(spark: SparkSession, root: str) -> DataFrame:
-    return FilmModel.from_raw(spark, root).fact.select("film_key", *FACT_COLUMNS)
+    return FilmModel.from_raw(spark, root).keyed_films.select("film_key", *FACT_COLUMNS)
 
 
 def star_model(spark: SparkSession, root: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from lakeforge.functions import finance, tags
 from lakeforge.operators.keys import surrogate_keys
 from lakeforge.plans.films import FOCUS_GENRES
+from lakeforge.session import checkpoint_root
 
 STAR_REQUIRED = ["film_id", "rating", "votes", "release_year", "budget", "revenue"]
 
@@ -51,6 +52,8 @@ def star_dimensions(rows: DataFrame) -> dict[str, DataFrame]:
 def star_schema(credits: DataFrame, details: DataFrame) -> dict[str, DataFrame]:
     """Fact at exploded grain with its seven dimensions; keys resolved null-safely."""
     rows = star_rows(credits, details)
+    checkpoint_root(rows.sparkSession)
+    rows = rows.checkpoint(eager=True)  # read by all seven dimensions and the fact
     dims = star_dimensions(rows)
     fact = rows
     for name, d in dims.items():

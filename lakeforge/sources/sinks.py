@@ -23,10 +23,17 @@ def _dynamic(df: DataFrame, by: Sequence[str]):
     return df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by)
 
 
-def split_by_source_sink(df: DataFrame, path: str, column: str) -> None:
+def salted(df: DataFrame, by: Sequence[str], spread: int) -> DataFrame:
+    """Cluster rows by ``by`` plus a hash salt, so one partition value is written by up to
+    ``spread`` tasks (a hot value never lands in a single task) while other values stay compact."""
+    salt = F.pmod(F.xxhash64(*[col(c) for c in df.columns]), F.lit(spread))
+    return df.repartition(*[col(b) for b in by], salt)
+
+
+def split_by_source_sink(df: DataFrame, path: str, column: str, spread: int = 8) -> None:
     """One Parquet dataset per value of ``column`` in a single write; datasets of values absent
     from ``df`` stay in place."""
-    _dynamic(df.repartition(col(column)), [column]).parquet(path)
+    _dynamic(salted(df, [column], spread), [column]).parquet(path)
 
 
 def json_partitioned_sink(df: DataFrame, path: str, by: Sequence[str]) -> None:
@@ -34,9 +41,9 @@ def json_partitioned_sink(df: DataFrame, path: str, by: Sequence[str]) -> None:
     _dynamic(df, by).json(path)
 
 
-def json_batched_sink(df: DataFrame, path: str, by: Sequence[str], size: int = 100) -> None:
+def json_batched_sink(df: DataFrame, path: str, by: Sequence[str], size: int = 100, spread: int = 8) -> None:
     """JSON lines partitioned by ``by`` with at most ``size`` records per file."""
-    _dynamic(df.repartition(*[col(b) for b in by]), by).option("maxRecordsPerFile", size).json(path)
+    _dynamic(salted(df, by, spread), by).option("maxRecordsPerFile", size).json(path)
 
 
 def csv_sink(df: DataFrame, path: str, sep: str = ",", single: bool = False) -> None:

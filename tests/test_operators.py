@@ -120,3 +120,14 @@ def test_file_counts_rollup_levels(spark):
     got = sorted(((r.g, r.f, r.level, r.records) for r in quality.file_counts(df, "g", "f").collect()),
                  key=str)
     assert (None, None, 3, 3) in got and (None, None, 1, 1) in got and ("A", "f1", 0, 2) in got
+
+
+def test_distributed_lag_equals_window_lag(spark):
+    from pyspark.sql import Window
+    from lakeforge.operators.windows import distributed_lag
+    rows = [("hot" if i % 2 else f"k{i % 5}", i * 7 % 97, float(i)) for i in range(400)]
+    df = spark.createDataFrame(rows, "k string, o int, v double").repartition(5)
+    got = {(r.k, r.o, r.v): r.prev for r in distributed_lag(df, ["k"], ["o", "v"], "v", "prev").collect()}
+    w = Window.partitionBy("k").orderBy("o", "v")
+    exp = {(r.k, r.o, r.v): r.prev for r in df.withColumn("prev", F.lag("v").over(w)).collect()}
+    assert got == exp
