@@ -157,3 +157,12 @@ def land_details(spark: SparkSession, raw_path: str, lake_root: str, compression
     replaces only that day."""
     return sinks.land_snapshot(landing_rows(read_raw_details(spark, raw_path)), lake_root, "film_details",
                                "ingest_date", compression)
+
+
+def listing_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per focus genre and period: films the search pages listed, how many have landed details,
+    and the covered percentage (rounded to 2 places)."""
+    lookup = detail_lookup(spark, root)
+    per = lookup.groupBy("genre_code", "period_start").agg(
+        F.count(F.lit(1)).alias("listed"), F.count_if("has_details").alias("with_details"))
+    return per.withColumn("coverage_pct", F.round(F.col("with_details") * 100.0 / F.col("listed"), 2))

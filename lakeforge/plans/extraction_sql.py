@@ -51,3 +51,9 @@ UNION ALL SELECT NULL, NULL, 3, count(*) FROM g"""
 
 RAW_DETAILS_LANDING_SQL = """SELECT id_tmdb, title, release_date, overview, budget, revenue, imdb_id, source_file,
   landed_at, landed_at::DATE AS ingest_date FROM film_details"""
+
+LISTING_COVERAGE_SQL = "WITH " + LISTING_ITEMS_CTE + """,
+l AS (SELECT genre_code, id_tmdb, min(period_start) AS period_start FROM listed GROUP BY ALL),
+d AS (SELECT DISTINCT id_tmdb FROM film_details)
+SELECT genre_code, period_start, count(*) AS listed, count(d.id_tmdb) AS with_details,
+  round(100.0 * count(d.id_tmdb) / count(*), 2) AS coverage_pct FROM l LEFT JOIN d USING (id_tmdb) GROUP BY ALL"""

@@ -214,3 +214,19 @@ def model_constraint_violations(spark: SparkSession, root: str) -> DataFrame:
     from lakeforge.operators.quality import check_constraints, galaxy_constraints
     tables = _model(spark, root).materialized_tables()
     return check_constraints(tables, galaxy_constraints())
+
+
+def genre_decade_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Films and exact median ROI per associated genre and release decade."""
+    m = _model(spark, root)
+    df = m.with_members("genre", ["film_id", "decade", "roi"])
+    return grouped_with_quantiles(df, ["genre", "decade"], [_films_distinct(df)], {"median_roi": ("roi", 0.5)})
+
+
+def franchise_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Per franchise of the fact: films, first and last release date and total revenue."""
+    films = _model(spark, root).films.where(F.col("collection_id").isNotNull())
+    return films.groupBy("collection_id").agg(
+        F.min("collection_name").alias("collection_name"), F.count(F.lit(1)).alias("films"),
+        F.min("release_date").alias("first_release"), F.max("release_date").alias("last_release"),
+        F.sum(F.col("revenue").cast("decimal(38,0)")).cast("decimal(38,0)").alias("total_revenue"))

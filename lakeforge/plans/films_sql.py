@@ -228,3 +228,10 @@ SELECT *, rank() OVER (ORDER BY mean_profit DESC)::INTEGER AS profit_rank FROM d
 COUNTRY_PERFORMANCE_SQL = MODEL_CTES + """SELECT country_name, focus_class, count(DISTINCT film_id) AS films,
   median(roi) AS median_roi, median(revenue)::DOUBLE AS median_revenue, median(rating)::DOUBLE AS median_rating
 FROM films JOIN country_pairs USING (film_id) GROUP BY country_name, focus_class"""
+
+GENRE_DECADE_MATRIX_SQL = MODEL_CTES + """SELECT genre, decade, count(DISTINCT film_id) AS films,
+  median(roi) AS median_roi FROM films JOIN genre_pairs USING (film_id) GROUP BY genre, decade"""
+
+FRANCHISE_TIMELINE_SQL = MODEL_CTES + """SELECT collection_id, min(collection_name), count(*) AS films,
+  min(release_date), max(release_date), sum(revenue)::DECIMAL(38,0) FROM films WHERE collection_id IS NOT NULL
+GROUP BY collection_id"""

@@ -12,6 +12,9 @@ from lakeforge.plans import (accidents, accidents_sql, apps, apps_sql, books, bo
                              snapshots_sql, store, store_sql)
 
 CASES = [
+    (film_reports.genre_decade_matrix, films_sql.GENRE_DECADE_MATRIX_SQL),
+    (film_reports.franchise_timeline, films_sql.FRANCHISE_TIMELINE_SQL),
+    (extraction.listing_coverage, extraction_sql.LISTING_COVERAGE_SQL),
     (extraction.listing_page_items, extraction_sql.LISTING_PAGE_ITEMS_SQL),
     (extraction.detail_lookup, extraction_sql.DETAIL_LOOKUP_SQL),
     (extraction.extraction_period_grid, extraction_sql.EXTRACTION_PERIOD_GRID_SQL),
