@@ -44,13 +44,12 @@ def export_registry(reg: DataFrame, path: str) -> int:
 def top_name_per_sex(spark: SparkSession, root: str) -> DataFrame:
     """Per sex the (name, year) with the largest summed total; ties to the smaller name, then year.
 
-    Two aggregations instead of a window per sex, so neither sex's rows meet in one task."""
+    One ``min_by`` over (-total, name, year): it combines map-side, so neither sex's rows meet in
+    one task and the sums are read once."""
     reg = registry_upper(table(spark, root, "name_registry")).where(F.col("sex").isin("F", "M"))
     sums = reg.groupBy("sex", "name", "year").agg(F.sum("total").cast("bigint").alias("total"))
-    best = sums.groupBy("sex").agg(F.max("total").alias("_best"))
-    at_best = sums.join(F.broadcast(best), "sex").where(F.col("total") == F.col("_best"))  # one row per sex
-    pick = at_best.groupBy("sex").agg(F.min(F.struct("name", "year", "total")).alias("_p"))
-    return pick.select("sex", "_p.name", F.col("_p.year").cast("int").alias("year"), "_p.total")
+    best = F.min_by(F.struct("name", "year", "total"), F.struct(-F.col("total"), F.col("name"), F.col("year")))
+    return sums.groupBy("sex").agg(best.alias("_p")).select("sex", "_p.name", "_p.year", "_p.total")
 
 
 def first_years_totals(spark: SparkSession, root: str) -> DataFrame:
