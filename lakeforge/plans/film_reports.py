@@ -23,8 +23,9 @@ PROFILE_MEASURES = ["budget", "revenue", "profit", "roi", "rating", "vote_averag
                     "runtime_minutes"]
 
 
-def _model(spark: SparkSession, root: str) -> FilmModel:
-    return FilmModel.from_raw(spark, root)
+def _model(spark: SparkSession, root: str, reused: bool = True) -> FilmModel:
+    """The model; ``reused=False`` for analyses that read the film table only once."""
+    return FilmModel.from_raw(spark, root, materialize=reused)
 
 
 def _films_distinct(df: DataFrame):
@@ -39,17 +40,17 @@ def most_voted(films: DataFrame, k: int = TOP_TITLES) -> DataFrame:
 
 
 def top_voted_titles(spark: SparkSession, root: str) -> DataFrame:
-    return most_voted(_model(spark, root).films).select("position", "film_id", "title", "votes", "rating")
+    return most_voted(_model(spark, root, reused=False).films).select("position", "film_id", "title", "votes", "rating")
 
 
 def top_rated_titles(spark: SparkSession, root: str) -> DataFrame:
-    films = _model(spark, root).films.select("film_id", "title", "rating", "votes")
+    films = _model(spark, root, reused=False).films.select("film_id", "title", "rating", "votes")
     return top_k(films, [F.col("rating").desc(), F.col("votes").desc(), F.col("film_id").asc()], TOP_TITLES)
 
 
 def recurring_artists(spark: SparkSession, root: str) -> DataFrame:
     """Artists in at least two of the most-voted films; alive when no death year is recorded."""
-    m = _model(spark, root)
+    m = _model(spark, root, reused=False)
     top = F.broadcast(most_voted(m.films).select("film_id"))  # at most TOP_TITLES rows
     credited = m.artist_pairs.join(top, "film_id", "left_semi")
     recurring = credited.groupBy("artist_name").agg(F.count_distinct("film_id").alias("films")).where(
@@ -61,7 +62,7 @@ def recurring_artists(spark: SparkSession, root: str) -> DataFrame:
 
 
 def profitable_top_titles(spark: SparkSession, root: str) -> DataFrame:
-    top = most_voted(_model(spark, root).films).where(F.col("revenue") >= F.col("budget"))
+    top = most_voted(_model(spark, root, reused=False).films).where(F.col("revenue") >= F.col("budget"))
     w = Window.orderBy(F.col("profit").desc(), F.col("film_id").asc())  # at most TOP_TITLES rows
     return top.select(F.row_number().over(w).cast("int").alias("position"), "film_id", "title", "budget",
                       "revenue", "profit")
@@ -95,7 +96,7 @@ def revenue_by_genre_pair(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_revenue_by_genre_pair(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
     """Same groups, with a one-pass ``percentile_approx`` median (rank error <= n / accuracy)."""
-    df = genre_pair_frame(_model(spark, root))
+    df = genre_pair_frame(_model(spark, root, reused=False))
     return df.groupBy("focus_class", "genre").agg(
         _films_distinct(df),
         F.percentile_approx(F.col("revenue").cast("double"), 0.5, accuracy).alias("approx_median_revenue"))
@@ -147,7 +148,7 @@ def country_performance(spark: SparkSession, root: str) -> DataFrame:
 
 def popularity_rating_correlation(spark: SparkSession, root: str) -> DataFrame:
     """Pearson r as covariance over the product of deviations; NULL for constant or single-row groups."""
-    films = _model(spark, root).films.where(F.col("popularity").isNotNull() & F.col("rating").isNotNull())
+    films = _model(spark, root, reused=False).films.where(F.col("popularity").isNotNull() & F.col("rating").isNotNull())
     return films.groupBy("focus_class").agg(
         F.count(F.lit(1)).alias("films"),
         F.try_divide(F.covar_samp("popularity", "rating"),
@@ -155,7 +156,7 @@ def popularity_rating_correlation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def period_trends(spark: SparkSession, root: str) -> DataFrame:
-    films = _model(spark, root).films
+    films = _model(spark, root, reused=False).films
     per = films.groupBy("decade").agg(F.count(F.lit(1)).alias("films"), F.avg("budget").alias("mean_budget"),
                                       F.avg("revenue").alias("mean_revenue"), F.avg("profit").alias("mean_profit"))
     w = Window.orderBy(F.col("mean_profit").desc())  # one row per decade
@@ -194,7 +195,7 @@ def trim_outliers(df: DataFrame, column: str, side: str = "lower") -> DataFrame:
 
 def star_fanout_audit(spark: SparkSession, root: str) -> DataFrame:
     """How the star grain (credit x company x country) inflates film counts and revenue."""
-    m = _model(spark, root)
+    m = _model(spark, root, reused=False)
     credit_rows = m.credits.groupBy("film_id").agg(F.count(F.lit(1)).alias("_credits"))
     per = m.films.select("film_id", "revenue",
                          F.greatest(F.lit(1), F.coalesce(F.size("production_companies"), F.lit(0))).alias("_co"),
@@ -225,7 +226,7 @@ def genre_decade_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 def franchise_timeline(spark: SparkSession, root: str) -> DataFrame:
     """Per franchise of the fact: films, first and last release date and total revenue."""
-    films = _model(spark, root).films.where(F.col("collection_id").isNotNull())
+    films = _model(spark, root, reused=False).films.where(F.col("collection_id").isNotNull())
     return films.groupBy("collection_id").agg(
         F.min("collection_name").alias("collection_name"), F.count(F.lit(1)).alias("films"),
         F.min("release_date").alias("first_release"), F.max("release_date").alias("last_release"),

@@ -240,9 +240,10 @@ class FilmModel:
     """The Refined model over Trusted credits and details.
 
     ``films`` (film grain, derived measures and list columns) is materialised once with a reliable
-    checkpoint: every analysis, dimension and bridge reads it several times, and recomputing it
-    would repeat the credit deduplication and both per-film reductions each time.  Keys are
-    assigned from that materialised table, so range sampling never re-runs the cleaning either.
+    checkpoint when the consumer reads it several times (dimensions, bridges, keys, multi-pass
+    quantiles): recomputing it would repeat the credit deduplication and both per-film reductions
+    each time, and range sampling for keys would run the cleaning twice.  Single-pass analyses
+    pass ``materialize=False`` and read it lazily.
     """
 
     credits: DataFrame
@@ -250,8 +251,8 @@ class FilmModel:
     materialize: bool = True
 
     @classmethod
-    def from_raw(cls, spark: SparkSession, root: str) -> "FilmModel":
-        return cls(trusted_credits(spark, root), trusted_details(spark, root))
+    def from_raw(cls, spark: SparkSession, root: str, materialize: bool = True) -> "FilmModel":
+        return cls(trusted_credits(spark, root), trusted_details(spark, root), materialize)
 
     @classmethod
     def from_trusted(cls, spark: SparkSession, credits_path: str, details_path: str) -> "FilmModel":
