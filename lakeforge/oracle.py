@@ -1,4 +1,4 @@
-"""Compare a Spark result with a DuckDB reference query over the same Parquet tables.
+"""Compare a Spark result with a DuckDB query of the expected result over the same Parquet tables.
 
 Used by the tests; DuckDB runs in-process on the test machine over a small scale factor only.
 """
@@ -60,4 +60,4 @@ def compare(spark_df, sql: str, root: str, digits: int = 9) -> tuple[bool, str]:
     ca, cb = Counter(a), Counter(b)
     only_a = list((ca - cb).elements())[:3]
     only_b = list((cb - ca).elements())[:3]
-    return False, f"spark {len(a)} rows, reference {len(b)} rows; only spark: {only_a}; only reference: {only_b}"
+    return False, f"spark {len(a)} rows, expected {len(b)} rows; only spark: {only_a}; only expected: {only_b}"

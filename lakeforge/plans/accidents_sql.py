@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the accident indicators."""
+"""Expected-result SQL (DuckDB dialect) for the accident indicators."""
 
 _WS = "[\\s\\p{Z}\\x0b\\x85]"
 

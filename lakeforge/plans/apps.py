@@ -103,3 +103,14 @@ def app_mature_count(spark: SparkSession, root: str) -> DataFrame:
 def above_average_apps(spark: SparkSession, root: str) -> DataFrame:
     first = first_per_app(app_catalog_clean(spark, root))
     return first.where(F.col("price") > first.agg(F.avg("price")).scalar()).select("app", "price")
+
+
+def catalog_report(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The catalog analysis as one set of tables: repaired lines, the cleaned catalog and every
+    report over it."""
+    raw = table(spark, root, "app_listings")
+    return {"repaired_lines": repaired_lines(raw), "catalog": clean_catalog(raw),
+            "top_installs": app_top_installs(spark, root), "category_mix": app_category_mix(spark, root),
+            "dearest": app_dearest(spark, root), "most_versions": app_most_versions(spark, root),
+            "top_reviews": app_top_reviews(spark, root), "mature_count": app_mature_count(spark, root),
+            "above_average": above_average_apps(spark, root)}

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the app catalog jobs."""
+"""Expected-result SQL (DuckDB dialect) for the app catalog jobs."""
 
 _COLS = ["app", "category", "rating", "reviews", "size", "installs", "type", "price", "content_rating", "genres",
          "last_updated", "current_ver", "android_ver"]

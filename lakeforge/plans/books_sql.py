@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the library questions."""
+"""Expected-result SQL (DuckDB dialect) for the library questions."""
 
 BOOKS_AFTER_2014_SQL = "SELECT book_id, title, published FROM books WHERE published >= DATE '2015-01-01'"
 DEAREST_BOOKS_SQL = """SELECT row_number() OVER (ORDER BY price DESC, book_id)::INTEGER AS position, book_id, title,

@@ -96,3 +96,11 @@ def actor_gross_report(spark: SparkSession, root: str) -> DataFrame:
 
 def write_gross_report(report: DataFrame, path: str) -> None:
     sinks.text_report_sink(report, "line", path, order=["position"])
+
+
+def box_office_report(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """All box-office answers over the parsed lines, plus the quarantine."""
+    rows, bad = parse_lines(table(spark, root, "actor_lines"))
+    return {"rows": rows, "quarantine": bad, "most_prolific": _ties_at_max(rows, "movies"),
+            "mean_top_gross": mean_top_gross(spark, root), "best_average": _ties_at_max(rows, "average"),
+            "top_film_frequency": top_film_frequency(spark, root), "gross_report": gross_report(rows)}

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the box-office jobs."""
+"""Expected-result SQL (DuckDB dialect) for the box-office jobs."""
 
 _TRIM = "regexp_replace({x}, '^[\\s\\p{{Z}}\\x0b\\x85]+|[\\s\\p{{Z}}\\x0b\\x85]+$', '', 'g')"
 _CELL = _TRIM.format(x="regexp_replace(" + _TRIM.format(x="c") + ", '^\"(.*)\"$', '\\1')")

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the extraction jobs."""
+"""Expected-result SQL (DuckDB dialect) for the extraction jobs."""
 
 from lakeforge.plans.films_sql import TRUSTED_DETAILS_CTE
 

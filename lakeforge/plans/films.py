@@ -416,7 +416,8 @@ class FilmModel:
 
 # ---------------------------------------------------------------- Count gate and model job
 
-REFERENCE_GATE = {"expected_rows": 6279, "expected_films": 1556}
+# Default expected counts of the count gate (joined credit rows and distinct films).
+DEFAULT_GATE = {"expected_rows": 6279, "expected_films": 1556}
 
 
 def count_gate(credits: DataFrame, details: DataFrame, expected_rows: int, expected_films: int) -> DataFrame:
@@ -440,8 +441,8 @@ def count_gate(credits: DataFrame, details: DataFrame, expected_rows: int, expec
         .alias("passed"))
 
 
-def model_count_gate(spark: SparkSession, root: str, expected_rows: int = REFERENCE_GATE["expected_rows"],
-                     expected_films: int = REFERENCE_GATE["expected_films"]) -> DataFrame:
+def model_count_gate(spark: SparkSession, root: str, expected_rows: int = DEFAULT_GATE["expected_rows"],
+                     expected_films: int = DEFAULT_GATE["expected_films"]) -> DataFrame:
     return count_gate(trusted_credits(spark, root), trusted_details(spark, root), expected_rows, expected_films)
 
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the film jobs, over views named after the raw tables.
+"""Expected-result SQL (DuckDB dialect) for the film jobs, over views named after the raw tables.
 
 Each constant states in plain SQL what the matching Spark job returns; the tests run both and
 compare.  They share the Trusted and model CTEs below.

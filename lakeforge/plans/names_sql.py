@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the name registry questions."""
+"""Expected-result SQL (DuckDB dialect) for the name registry questions."""
 
 NAME_REGISTRY_REPORT_SQL = "SELECT year, sex, count(*) AS rows FROM name_registry GROUP BY year, sex"
 TOP_NAME_PER_SEX_SQL = """WITH s AS (SELECT sex, upper(name) AS name, year, sum(total)::BIGINT AS total

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the daily sales file report."""
+"""Expected-result SQL (DuckDB dialect) for the daily sales file report."""
 
 SALES_SNAPSHOT_SUMMARY_SQL = """WITH latest AS (SELECT DISTINCT * FROM sales_snapshots s
   WHERE landed_at = (SELECT max(landed_at) FROM sales_snapshots t

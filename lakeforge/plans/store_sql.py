@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the shop database questions."""
+"""Expected-result SQL (DuckDB dialect) for the shop database questions."""
 
 SALES_PER_SELLER_SQL = """SELECT s.seller_id, s.seller_name, count(o.sale_id) AS sales FROM sellers s
 LEFT JOIN store_orders o USING (seller_id) GROUP BY s.seller_id, s.seller_name"""

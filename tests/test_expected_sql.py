@@ -1,4 +1,4 @@
-"""Every query with an exact result against its reference SQL, on sf0.01 and the odd tables."""
+"""Every query with an exact result against its expected-result SQL, on sf0.01 and the odd tables."""
 
 from __future__ import annotations
 
@@ -109,6 +109,6 @@ def root(request, data_root):
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_matches_reference_sql(spark, root, query, sql):
+def test_matches_expected_sql(spark, root, query, sql):
     ok, message = compare(query(spark, root), sql, root)
     assert ok, message
