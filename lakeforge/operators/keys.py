@@ -1,10 +1,12 @@
 """Dense surrogate keys without a single-partition window.
 
 A global ``row_number()`` moves every row into one task.  Instead the rows are range-partitioned
-on the natural key and materialised with a reliable checkpoint (range bounds are sampled, so the
-partitioning must be fixed before it is used twice).  Each partition numbers its own rows, and a
-table with one row per partition supplies the cumulative offsets; it is bounded by the partition
-count, so broadcasting it is safe.
+on the natural key, sorted within each partition and materialised with a reliable checkpoint
+(range bounds are sampled, so the partitioning must be fixed before it is used twice).  On the
+checkpointed scan ``monotonically_increasing_id()`` holds the partition index in its upper bits and
+the row's position within the partition in its lower 33 bits, so every row knows its local rank
+without another shuffle; a table with one row per partition supplies the cumulative offsets.  It is
+bounded by the partition count, so broadcasting it is safe.
 """
 
 from __future__ import annotations
@@ -34,13 +36,15 @@ def surrogate_keys(df: DataFrame, order: Sequence[str], name: str,
     checkpoint_root(df.sparkSession)
     orders = _sort_orders(order, descending)
     ranged = df.repartitionByRange(partitions, *orders) if partitions else df.repartitionByRange(*orders)
-    ranged = ranged.withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
-    counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    ranged = ranged.sortWithinPartitions(*orders).checkpoint(eager=True)
+    mono = F.monotonically_increasing_id()
+    located = ranged.select("*", F.shiftright(mono, 33).alias("_pid"),
+                            mono.bitwiseAND(F.lit((1 << 33) - 1)).alias("_pos"))
+    counts = located.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)  # one row per partition
     offsets = counts.select("_pid", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"))
-    numbered = ranged.withColumn("_rn", F.row_number().over(Window.partitionBy("_pid").orderBy(*orders)))
-    return (numbered.join(F.broadcast(offsets), "_pid")
-            .select((F.col("_rn") + F.col("_off")).cast("bigint").alias(name),
+    return (located.join(F.broadcast(offsets), "_pid")
+            .select((F.col("_pos") + F.col("_off") + 1).cast("bigint").alias(name),
                     *[col(c) for c in df.columns]))
 
 
