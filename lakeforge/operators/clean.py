@@ -7,7 +7,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeforge.columns import col, quote, string_columns
+from lakeforge.columns import col, string_columns
 from lakeforge.functions import dates, text
 from lakeforge.functions.nested import empty_array_to_null as _empty_to_null
 
@@ -140,4 +140,3 @@ def dedupe_names(names: Sequence[str]) -> list[str]:
     return out
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in {"annotations", "quote"}]

@@ -95,9 +95,15 @@ def galaxy_constraints() -> dict[str, TableRules]:
 def file_counts(df: DataFrame, category: str, file: str, name: str = "records") -> DataFrame:
     """Rows per (category, file), per category and overall in one rollup; ``level`` is the
     grouping id (0 detail, 1 category subtotal, 3 grand total), so a NULL category stays distinct."""
-    return (df.rollup(col(category), col(file))
-            .agg(F.grouping_id().cast("int").alias("level"), F.count(F.lit(1)).alias(name))
-            .select(col(category), col(file), "level", name))
+    # the grand total comes from a global aggregate, which yields its row even for empty input
+    # (a rollup's empty grouping set yields nothing when there are no rows)
+    detail = (df.rollup(col(category), col(file))
+              .agg(F.grouping_id().cast("int").alias("level"), F.count(F.lit(1)).alias(name))
+              .where(F.col("level") < 3).select(col(category), col(file), "level", name))
+    total = df.agg(F.count(F.lit(1)).alias(name)).select(
+        F.lit(None).cast(df.schema[category].dataType).alias(category),
+        F.lit(None).cast(df.schema[file].dataType).alias(file), F.lit(3).alias("level"), name)
+    return detail.unionByName(total)
 
 
 def fanout_audit(exploded: DataFrame, key: str, measure: str) -> DataFrame:

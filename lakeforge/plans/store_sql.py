@@ -36,7 +36,7 @@ SALES_ENTITY_SPLIT_SQL = """SELECT 'customer' AS entity, customer_id AS entity_i
   HAVING count(DISTINCT (customer_name, state, city)) > 1
 UNION ALL SELECT 'product', product_id, count(DISTINCT product_name) FROM store_orders GROUP BY product_id
   HAVING count(DISTINCT product_name) > 1"""
-TOP_EVEN_QUANTITIES_SQL = """SELECT list(quantity ORDER BY quantity DESC) AS quantities, coalesce(sum(quantity), 0)::BIGINT
+TOP_EVEN_QUANTITIES_SQL = """SELECT coalesce(list(quantity ORDER BY quantity DESC), []::INTEGER[]) AS quantities, coalesce(sum(quantity), 0)::BIGINT
   AS total FROM (SELECT quantity FROM store_orders WHERE quantity % 2 = 0 ORDER BY quantity DESC LIMIT 5)"""
 REPEAT_CUSTOMERS_TWO_YEARS_SQL = """SELECT customer_id FROM store_orders WHERE year(sale_date) = 2022
 INTERSECT SELECT customer_id FROM store_orders WHERE year(sale_date) = 2023"""
