@@ -61,6 +61,23 @@ def incremental_sales_reports(spark: SparkSession, inbox: str, history_path: str
     q.awaitTermination()
 
 
+def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A table the job has not written yet (no batch had rows) reads as empty."""
+    from pyspark.errors import AnalysisException
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def read_report(spark: SparkSession, report_path: str) -> DataFrame:
     from lakeforge.plans.snapshots import REPORT_COLUMNS
-    return spark.read.parquet(report_path).select(*REPORT_COLUMNS)
+    schema = summarize_files(spark.createDataFrame([], SNAPSHOT_SCHEMA)).schema
+    return _read_or_empty(spark, report_path, schema).select(*REPORT_COLUMNS)
+
+
+def read_trusted_details(spark: SparkSession, trusted_path: str) -> DataFrame:
+    schema = clean_details(spark.createDataFrame([], DETAILS_RAW_SCHEMA)).schema
+    return _read_or_empty(spark, trusted_path, schema)
