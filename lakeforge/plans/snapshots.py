@@ -6,7 +6,7 @@ the earlier copy: only rows with the file's latest ``landed_at`` count, exact re
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,10 +27,12 @@ REPORT_COLUMNS = ["store_id", "snapshot_date", "lines", "first_sale_id", "first_
 
 
 def latest_landing(rows: DataFrame) -> DataFrame:
-    """Rows of each file's latest landing, exact repeats once."""
-    w = Window.partitionBy(*FILE_KEY)
-    latest = rows.withColumn("_latest", F.max("landed_at").over(w)).where(F.col("landed_at") == F.col("_latest"))
-    return latest.drop("_latest").distinct()
+    """Rows of each file's latest landing, exact repeats once.
+
+    The latest landing per file is a map-side-combined ``max`` joined back on (file, landed_at),
+    not a window per file, so one very large file is never sorted in a single task."""
+    latest = rows.groupBy(*FILE_KEY).agg(F.max("landed_at").alias("landed_at"))
+    return rows.join(latest, [*FILE_KEY, "landed_at"], "left_semi").distinct()
 
 
 def summarize_files(rows: DataFrame) -> DataFrame:
