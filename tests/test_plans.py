@@ -59,3 +59,18 @@ def test_partition_count_does_not_change_results(spark, sf0001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert a == b
+
+
+@pytest.mark.parametrize("query", [films.artist_top_three_ratings, names.top_names_per_decade,
+                                   snapshots.sales_snapshot_summary], ids=lambda q: q.__name__)
+def test_top_n_per_group_is_limited_before_the_shuffle(spark, sf0001, query):
+    plan = plan_text(query(spark, sf0001))
+    assert plan.count("WindowGroupLimit") >= 2  # a partial limit before the exchange and a final one
+
+
+def test_dense_keys_do_not_reshuffle_the_rows(spark, sf0001):
+    from lakeforge.operators.keys import surrogate_keys
+    df = spark.read.parquet(f"{sf0001}/orders.parquet").select("o_orderkey", "o_totalprice")
+    plan = plan_text(surrogate_keys(df, ["o_orderkey"], "k"))
+    row_side = plan.split("BroadcastExchange")[0]
+    assert "Exchange hashpartitioning" not in row_side
