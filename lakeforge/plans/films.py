@@ -393,7 +393,7 @@ class FilmModel:
 
     def tables(self) -> dict[str, DataFrame]:
         """The twelve Refined tables; bridges carry both the film key and the member key."""
-        keys = self.fact.select("film_id", "film_key")
+        keys = self.keyed_films.select("film_id", "film_key")
 
         def keyed(bridge: DataFrame) -> DataFrame:
             return bridge.join(keys, "film_id", "inner").select("film_key", *bridge.columns)
