@@ -1,6 +1,6 @@
-"""Compare a Spark result with a DuckDB query of the expected result over the same Parquet tables.
+"""Test helper: compare a Spark result with a DuckDB query of the expected result over the same Parquet tables.
 
-Used by the tests; DuckDB runs in-process on the test machine over a small scale factor only.
+DuckDB runs in-process over the small test tables only.
 """
 
 from __future__ import annotations

@@ -9,7 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from lakeforge.oracle import compare
+from tests.oracle import compare
 from lakeforge.operators import aggregates, clean, ranking
 from lakeforge.operators.keys import surrogate_keys
 from lakeforge.operators.quantiles import grouped_with_quantiles

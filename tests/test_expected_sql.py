@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from lakeforge.oracle import compare
+from tests.oracle import compare
 from lakeforge.plans import (accidents, accidents_sql, apps, apps_sql, books, books_sql, box_office, box_office_sql,
                              extraction, extraction_sql, film_reports, films, films_sql, names, names_sql, snapshots,
                              snapshots_sql, store, store_sql)

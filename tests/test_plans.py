@@ -49,7 +49,7 @@ def test_top_k_is_bounded(spark, sf0001):
 
 
 def test_partition_count_does_not_change_results(spark, sf0001):
-    from lakeforge.oracle import normalized_rows
+    from tests.oracle import normalized_rows
     before = spark.conf.get("spark.sql.shuffle.partitions")
     try:
         spark.conf.set("spark.sql.shuffle.partitions", "3")

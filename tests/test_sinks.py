@@ -8,7 +8,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from lakeforge.oracle import normalized_rows
+from tests.oracle import normalized_rows
 from lakeforge.plans import extraction, films, names
 from lakeforge.sources import sinks
 

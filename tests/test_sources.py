@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeforge.oracle import normalized_rows
+from tests.oracle import normalized_rows
 from lakeforge.sources import readers, sinks
 
 
