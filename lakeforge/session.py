@@ -20,6 +20,8 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # checkpoint files of DataFrames that are no longer referenced are removed by Spark itself
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # keep little execution history in a long-lived session (no UI reads it)
     "spark.sql.ui.retainedExecutions": "50",
     "spark.ui.retainedJobs": "200",
