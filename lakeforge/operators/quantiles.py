@@ -12,7 +12,9 @@ group's quantiles are found in two partial-aggregatable passes over the input:
    small histogram finds the values at the two closest ranks, interpolated at q * (n - 1).
 
 A bracket that misses its rank (not expected) is detected, and only those groups are recomputed
-with the exact ``percentile`` aggregate, so the result is always exact.
+with the exact ``percentile`` aggregate, so the result is always exact.  The per-group tables
+(one row per group, and per group and quantile) are checkpointed, so the input is read once per
+pass and the rescue branch only touches groups that need it.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeforge.columns import col
+from lakeforge.session import checkpoint_root
 
 DEFAULT_ACCURACY = 10000
 
@@ -42,6 +45,7 @@ def grouped_with_quantiles(df: DataFrame, keys: Sequence[str], aggs: Sequence,
     Groups whose values are all NULL get NULL quantiles; group keys compare null-safely.
     """
     keys = list(keys)
+    checkpoint_root(df.sparkSession)
     gk = [f"_g{i}" for i in range(len(keys))]
     measures = sorted({v for v, _ in quantiles.values()})
     specs = [(name, measures.index(v), float(q)) for name, (v, q) in quantiles.items()]
@@ -58,6 +62,8 @@ def grouped_with_quantiles(df: DataFrame, keys: Sequence[str], aggs: Sequence,
     grouped = df.select(*[col(k).alias(g) for k, g in zip(keys, gk)], *[col(c) for c in df.columns],
                         *[col(m).cast("double").alias(f"_v{i}") for i, m in enumerate(measures)])
     stats = (grouped.groupBy(*gk).agg(*user, *stat_aggs) if gk else grouped.agg(*user, *stat_aggs))
+    # one row per group: materialised so the brackets and the final result share one pass
+    stats = stats.checkpoint(eager=True)
 
     # bracket table: one row per (group, quantile spec)
     per_spec = F.explode(F.array(*[F.struct(F.lit(si).alias("qi"), F.lit(mi).alias("mi"), F.lit(q).alias("q"),
@@ -92,6 +98,8 @@ def grouped_with_quantiles(df: DataFrame, keys: Sequence[str], aggs: Sequence,
         return F.max(F.when(hit, F.col("_w")))
 
     picked = ranked.groupBy(*gk, "qi", "pos", "k1", "k2").agg(at("k1").alias("_v1"), at("k2").alias("_v2"))
+    # one row per (group, quantile): materialised so the found and rescue branches share one pass
+    picked = picked.checkpoint(eager=True)
     interp = F.when(F.col("k1") == F.col("k2"), F.col("_v1")).otherwise(
         (F.col("k2") - F.col("pos")) * F.col("_v1") + (F.col("pos") - F.col("k1")) * F.col("_v2"))
     ok = F.col("_v1").isNotNull() & F.col("_v2").isNotNull()
