@@ -3,6 +3,7 @@ column pruning at the scans."""
 
 from __future__ import annotations
 
+import inspect
 import re
 
 import pytest
@@ -26,13 +27,31 @@ def test_no_python_evaluation(spark, sf0001, query):
     assert not re.search(r"BatchEvalPython|ArrowEvalPython|FlatMapGroupsInPandas|MapInPandas", plan)
 
 
-def test_keys_avoid_single_partition_window_over_data(spark, sf0001):
-    # only the per-partition offset table (one row per partition) may be windowed in one partition
-    df = films.galaxy_model(spark, sf0001)
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    for block in plan.split("Window ")[1:]:
-        if "SinglePartition" in block.split("Window")[0][:2000]:
-            assert "_cnt" in block.split("\n")[0] or "_pid" in block.split("\n")[0]
+ALL_QUERIES = [f for m in (apps, books, box_office, extraction, film_reports, films, names, snapshots, store)
+               for n, f in vars(m).items()
+               if inspect.isfunction(f) and f.__module__ == m.__name__ and not n.startswith("_")
+               and f.__code__.co_varnames[:2] == ("spark", "root") and n not in {"generated_people", "cohort_census", "catalog_report", "box_office_report"}]
+# Windows that may read one partition: they see a top-k/limit result, the per-partition offset
+# table of the key numbering, or the one-row-per-decade trend table.
+BOUNDED_WINDOW_MARKS = ("TakeOrderedAndProject", "GlobalLimit", "_cnt", "mean_profit")
+
+
+@pytest.mark.parametrize("query", ALL_QUERIES, ids=[q.__name__ for q in ALL_QUERIES])
+def test_single_partition_windows_only_over_bounded_inputs(spark, sf0001, query):
+    lines = plan_text(query(spark, sf0001)).split("\n")
+    for i, line in enumerate(lines):
+        if "Window [" not in line:
+            continue
+        depth = len(line) - len(line.lstrip(" :+-"))
+        subtree = []
+        for nxt in lines[i + 1:]:
+            if len(nxt) - len(nxt.lstrip(" :+-")) <= depth:
+                break
+            subtree.append(nxt)
+        child_exchange = next((x for x in subtree if "Exchange" in x), "")
+        if "SinglePartition" in child_exchange:
+            text = line + "\n".join(subtree)
+            assert any(mark in text for mark in BOUNDED_WINDOW_MARKS), line
 
 
 def test_scan_reads_only_needed_columns(spark, sf0001):
