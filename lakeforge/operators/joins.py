@@ -62,3 +62,15 @@ def lookup_split(items: DataFrame, details: DataFrame, key: str) -> tuple[DataFr
 def bridge_join(fact: DataFrame, bridge: DataFrame, dim: DataFrame, fact_key: str, dim_key: str) -> DataFrame:
     """Fact rows once per bridge member, with the member's dimension attributes."""
     return fact.join(bridge.select(col(fact_key), col(dim_key)).distinct(), [fact_key], "inner").join(dim, [dim_key], "inner")
+
+
+def join_measured(left: DataFrame, right: DataFrame, on, how: str = "inner", broadcast_rows: int = 100_000) -> DataFrame:
+    """Join with a small side whose size is only known at run time.
+
+    ``right`` must already be materialised (a checkpoint or a written table), since it is counted.
+    Up to ``broadcast_rows`` rows it is broadcast, so a hot key of ``left`` stays where it is read;
+    beyond that both sides are shuffled and adaptive execution splits skewed keys.  The rows are
+    the same either way.
+    """
+    small = right.limit(broadcast_rows + 1).count() <= broadcast_rows
+    return left.join(F.broadcast(right) if small else right, on, how)
