@@ -27,6 +27,7 @@ END_ID = 0  # closes each document
 ID = np.dtype("<u4")
 REMEMBERED = 500_000
 PIECES_PER_PACKER = 60_000
+BATCH = 3_000  # pieces that arrive longest first; they would fill fewer sequences than can be open
 
 
 class TokenIds:
@@ -118,10 +119,11 @@ class BestFit:
 def pack(pieces: DataFrame, length: int = 2048, most_open: int = 2048) -> DataFrame:
     """``pieces`` with sequence_id and offset.  ``pieces`` must be materialised, since it is counted.
 
-    Pieces of one hashed share are packed in the order of a second hash, so a rerun gives the same
-    sequences.  A sequence's pieces lie in it one after another without gaps.
+    The pieces of one hashed share come in hashed batches, the longest of each batch first, so a rerun
+    gives the same sequences.  A sequence's pieces lie in it one after another without gaps.
     """
-    packers = -(-pieces.count() // PIECES_PER_PACKER) or 1
+    total = pieces.count()
+    packers = -(-total // PIECES_PER_PACKER) or 1
     columns = pieces.columns
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -131,7 +133,8 @@ def pack(pieces: DataFrame, length: int = 2048, most_open: int = 2048) -> DataFr
             yield batch[columns].assign(sequence_id=[first + s for s, _ in spots], offset=[o for _, o in spots])
 
     order = F.xxhash64("doc_id", "piece", "ids_crc32")
-    shares = pieces.withColumn("_order", order).repartition(packers, "_order").sortWithinPartitions("_order", "doc_id", "piece")
+    shares = pieces.withColumn("_order", order).repartition(packers, "_order").sortWithinPartitions(
+        F.pmod(F.xxhash64("_order"), F.lit(-(-total // (packers * BATCH)) or 1)), F.desc("length"), "_order", "doc_id", "piece")
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pieces.schema)
     return shares.mapInPandas(place, f"{schema}, sequence_id bigint, offset bigint")
 
