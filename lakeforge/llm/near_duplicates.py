@@ -4,12 +4,14 @@ Each document's set of word shingles gets a signature of min-hashes, of which a
 kept.  A multi-index join finds the similar signatures: the first positions are split into chunks,
 and two signatures that differ in at most ``GUARANTEED`` of them agree, by the pigeonhole principle,
 in some chunk with at most one position wrong.  So each chunk is posted once for every position left
-out.  Signatures that meet are compared in full and the survivors confirmed on the whole sets.
+out.  Documents that meet are compared by an odd sketch, a bitmap with the parity of the shingles in
+each bin: it differs in no more bits than the sets do in shingles.  Survivors are confirmed on the
+whole sets.
 
 Only what can join two components is compared.  A bucket's members are first confirmed against its
-smallest one; then, in buckets that still hold several components, the likeliest pair of each two
-components; and last every remaining pair across components.  Pairs within a component are never
-listed, and no link between different components is lost.
+smallest one.  In buckets that still hold several components, each component then proposes its most
+similar partner, until nothing new links; and last every remaining pair across components is confirmed.
+Pairs within a component are never listed, and no link between different components is lost.
 """
 
 from __future__ import annotations
@@ -30,7 +32,9 @@ from lakeforge.session import checkpoint_root
 
 CHUNKS, WIDTH = 7, 5  # chunks of a signature and positions in each
 GUARANTEED = 2 * CHUNKS - 1  # differing positions under which no pair is missed
-POSITIONS = 256  # min-hashes in all; one byte of each is kept for comparing
+POSITIONS = 64  # min-hashes in all; one byte of each is kept for comparing
+BINS = 2048  # bits of the odd sketch
+PASSES = 4  # of best partners
 CELL = 400  # rows compared at a time
 FACTORS = np.random.default_rng(7).integers(1, 1 << 31, POSITIONS, np.uint32) * np.uint32(2) + np.uint32(1)
 STEPS = np.random.default_rng(8).integers(1, 1 << 62, 1024, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -70,6 +74,33 @@ def chunk_keys(low: np.ndarray) -> np.ndarray:
     return _mixed(grid.sum(1, keepdims=True, dtype=np.uint64) - grid).ravel().view(np.int64)
 
 
+def odd_sketch(found: np.ndarray) -> np.ndarray:
+    """Parity of the number of shingles in each bin."""
+    return np.packbits(np.bincount((found >> np.uint64(40)).astype(np.int64) % BINS, minlength=BINS) & 1)
+
+
+def most_different(sizes: np.ndarray, share: float) -> np.ndarray:
+    """Bits in which the odd sketches of two sets with this sum of sizes may differ if they are similar
+    enough.  That is never more than their difference in elements, nor, but for a chance under one in a
+    million, five standard errors more than expected for it."""
+    most = sizes * (1 - share) / (1 + share)
+    odd = (1 - (1 - 2 / BINS) ** most) / 2
+    return np.minimum(most, BINS * odd + 5 * np.sqrt(BINS * odd * (1 - odd)))
+
+
+def similar(marks: np.ndarray, sizes: np.ndarray, i: np.ndarray, j: np.ndarray, share: float) -> np.ndarray:
+    """Which of the pairs ``i, j`` may be similar by the sizes of the sets and their min-hashes."""
+    least = share - 4.5 * np.sqrt(share * (1 - share) / POSITIONS)
+    return ((np.minimum(sizes[i], sizes[j]) >= share * np.maximum(sizes[i], sizes[j]) - 1e-6)
+            & ((marks[i] == marks[j]).mean(1) >= least))
+
+
+def _opened(signatures: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Min-hash bytes and odd sketches from stored signatures."""
+    rows = np.frombuffer(b"".join(signatures), np.uint8).reshape(len(signatures), POSITIONS + BINS // 8)
+    return rows[:, :POSITIONS], np.ascontiguousarray(rows[:, POSITIONS:]).view(np.uint64)
+
+
 def _fingerprints(batches: Iterator[pd.DataFrame], words: int) -> Iterator[pd.DataFrame]:
     for batch in batches:
         out = []
@@ -77,7 +108,7 @@ def _fingerprints(batches: Iterator[pd.DataFrame], words: int) -> Iterator[pd.Da
             found = shingles(text, words)
             if len(found):
                 low, own = signature(found), np.bitwise_xor.reduce(_mixed(found + np.uint64(len(found)))).view(np.int64)
-                out.append((key, len(found), int(own), low.astype(np.uint8).tobytes(), chunk_keys(low)))
+                out.append((key, len(found), int(own), low.astype(np.uint8).tobytes() + odd_sketch(found).tobytes(), chunk_keys(low)))
             else:
                 out.append((key, 0, None, None, None))
         frame = pd.DataFrame(out, columns=["doc_id", "n_shingles", "node", "signature", "keys"])
@@ -103,41 +134,41 @@ def _confirm(batches: Iterator[pd.DataFrame], percent: int) -> Iterator[pd.DataF
         yield batch.loc[kept, ["a", "b"]]
 
 
-def _alike(one: np.ndarray, two: np.ndarray) -> np.ndarray:
-    """Equal positions of every row of one with every row of two."""
-    return np.stack([(two == row).sum(1, dtype=np.int16) for row in one])
-
-
-def _likely(batches: Iterator[pd.DataFrame], least: int, best_only: bool) -> Iterator[pd.DataFrame]:
-    """Pairs across components with at least ``least`` equal positions; with ``best_only`` the most
-    similar one of a left row's component and a right row's."""
+def _likely(batches: Iterator[pd.DataFrame], share: float, best_only: bool) -> Iterator[pd.DataFrame]:
+    """Pairs across components that may be similar enough; with ``best_only`` one for each component of
+    the left rows, its most similar."""
     for cell in cells(batches, "key"):
         side, parts = cell["_side"].to_numpy(), cell["component"].to_numpy()
-        if (parts == parts[0]).all():
-            continue
-        nodes, marks = cell["node"].to_numpy(), np.stack([np.frombuffer(s, np.uint8) for s in cell["signature"]])
         lefts, rights = np.flatnonzero(side & LEFT), np.flatnonzero(side & RIGHT)
-        if not len(lefts) or not len(rights):
+        if not len(lefts) or not len(rights) or (parts == parts[0]).all():
             continue
-        alike = _alike(marks[lefts], marks[rights])
-        i, j = np.nonzero((alike >= least) & (parts[lefts][:, None] != parts[rights][None]))
-        found = pd.DataFrame({"a": nodes[lefts[i]], "b": nodes[rights[j]]})
+        nodes, sizes = cell["node"].to_numpy(), cell["n_shingles"].to_numpy()
+        marks, odd = _opened(cell["signature"].to_list())
+        apart = np.stack([np.bitwise_count(odd[rights] ^ odd[k]).sum(1, dtype=np.int32) for k in lefts])
+        limit = most_different(sizes[lefts][:, None] + sizes[rights][None], share)
+        x, y = np.nonzero((apart <= limit) & (parts[lefts][:, None] != parts[rights][None]))
+        kept = similar(marks, sizes, lefts[x], rights[y], share)
+        x, y = x[kept], y[kept]
+        found = pd.DataFrame({"a": nodes[lefts[x]], "b": nodes[rights[y]]})
         if best_only and len(found):
-            found = found.assign(x=parts[lefts[i]], y=parts[rights[j]], s=alike[i, j])
-            found = found.sort_values("s", ascending=False).drop_duplicates(["x", "y"])
+            found = found.assign(part=parts[lefts[x]], apart=apart[x, y] / limit[x, y]).sort_values(["apart", "a", "b"]).drop_duplicates("part")
         yield found[["a", "b"]]
 
 
-def _near(batches: Iterator[pd.DataFrame], least: int) -> Iterator[pd.DataFrame]:
+def _near(batches: Iterator[pd.DataFrame], share: float) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        alike = [(np.frombuffer(x, np.uint8) == np.frombuffer(y, np.uint8)).sum() >= least
-                 for x, y in zip(batch["mark_a"], batch["mark_b"])]
-        yield batch.loc[alike, ["a", "b"]]
+        if len(batch):
+            n, sizes = len(batch), np.r_[batch["size_a"].to_numpy(), batch["size_b"].to_numpy()]
+            marks, odd = _opened(batch["mark_a"].to_list() + batch["mark_b"].to_list())
+            apart = np.bitwise_count(odd[:n] ^ odd[n:]).sum(1, dtype=np.int32)
+            yield batch.loc[(apart <= most_different(sizes[:n] + sizes[n:], share))
+                            & similar(marks, sizes, np.arange(n), np.arange(n, 2 * n), share), ["a", "b"]]
 
 
-def _attach(pairs: DataFrame, nodes: DataFrame, column: str, to: str) -> DataFrame:
+def _attach(pairs: DataFrame, nodes: DataFrame, **columns: str) -> DataFrame:
+    """``pairs`` with columns of both ends' nodes, under the given names and ``_a`` or ``_b``."""
     for end in ("a", "b"):
-        pairs = pairs.join(nodes.select(F.col("node").alias(end), F.col(column).alias(f"{to}_{end}")), end)
+        pairs = pairs.join(nodes.select(F.col("node").alias(end), *[F.col(c).alias(f"{to}_{end}") for to, c in columns.items()]), end)
     return pairs
 
 
@@ -154,25 +185,26 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     prints = texts.mapInPandas(partial(_fingerprints, words=words),
                                f"doc_id {kind}, n_shingles bigint, node bigint, signature binary, keys array<bigint>").checkpoint()
     nodes = prints.where("node is not null").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"), F.first("keys").alias("keys")).checkpoint()
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature"), F.first("keys").alias("keys")).checkpoint()
     posts = nodes.select(F.explode("keys").alias("key"), "node")
     shared = posts.groupBy("key").agg(F.min("node").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1").select("key", "a")
     posts = posts.join(shared, "key").checkpoint()  # of buckets in which documents meet
 
     share = percent / 100
-    least = int(POSITIONS * (share - 4.5 * np.sqrt(share * (1 - share) / POSITIONS)))
-    likely = (_attach(posts.select("a", F.col("node").alias("b")).where("a <> b").distinct(), nodes, "signature", "mark")
-              .mapInPandas(partial(_near, least=least), "a bigint, b bigint")).checkpoint()
-    met = posts.select("node").distinct().join(nodes.select("node", "doc_id"), "node")
-    sets = (texts.join(met.select("doc_id").distinct(), "doc_id", "left_semi").where("length(text) > 0")
-            .mapInPandas(partial(_sets, words=words), "node bigint, members binary")
-            .join(met.select("node"), "node", "left_semi").dropDuplicates(["node"])).checkpoint()
 
     def confirmed(pairs: DataFrame) -> DataFrame:
-        return _attach(pairs, sets, "members", "set").mapInPandas(partial(_confirm, percent=percent), "a bigint, b bigint").checkpoint()
-
-    links = confirmed(likely)
-    for best_only in (True, False):
+        """Those of the pairs that link by their whole sets, which are made from the texts once more."""
+        ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "doc_id"), "node").checkpoint()
+        sets = (texts.join(ends.select("doc_id"), "doc_id", "left_semi").where("length(text) > 0")
+                .mapInPandas(partial(_sets, words=words), "node bigint, members binary")
+                .join(ends.select("node"), "node", "left_semi").dropDuplicates(["node"]).checkpoint())
+        return _attach(pairs, sets, set="members").mapInPandas(partial(_confirm, percent=percent), "a bigint, b bigint").checkpoint()
+
+    met = posts.select("a", F.col("node").alias("b")).where("a <> b").distinct()
+    links = confirmed(_attach(met, nodes, mark="signature", size="n_shingles")
+                      .mapInPandas(partial(_near, share=share), "a bigint, b bigint").checkpoint())
+    best_only = [True] * PASSES + [False]
+    while best_only:
         labels = connected_components(links)
         placed = (posts.select("key", "node").join(labels, "node", "left")
                   .withColumn("component", F.coalesce("component", "node")))
@@ -180,15 +212,17 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         open_keys = (sizes.groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("largest"),
                                               F.max("n").alias("most"), F.sum("n").alias("n"))
                      .where("most < n"))  # all but the largest component's members are compared with everyone
-        rows = placed.join(open_keys, "key").join(nodes.select("node", "signature"), "node")
-        dealt = spread(rows.select("key", "node", "component", "signature", "largest", "most", "n"), "key", F.xxhash64("node"),
-                       F.col("n") - F.col("most"), F.col("n"), F.col("component") != F.col("largest"), CELL)
-        found = (dealt.select("key", "_i", "_j", "_side", "node", "component", "signature")
-                 .mapInPandas(partial(_likely, least=least, best_only=best_only), "a bigint, b bigint")
+        rows = placed.join(open_keys, "key").join(nodes.select("node", "n_shingles", "signature"), "node")
+        dealt = spread(rows, "key", F.xxhash64("node"), F.col("n") - F.col("most"), F.col("n"),
+                       F.col("component") != F.col("largest"), CELL)
+        found = (dealt.select("key", "_i", "_j", "_side", "node", "component", "n_shingles", "signature")
+                 .mapInPandas(partial(_likely, share=share, best_only=best_only[0]), "a bigint, b bigint")
                  .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint())
         if found.isEmpty():
-            break
-        links = links.union(confirmed(found))
+            break  # no two components hold documents that may link
+        new = confirmed(found)
+        best_only = best_only[1:] if not new.isEmpty() else best_only[-1:] * best_only[0]
+        links = links.union(new)
 
     labels = connected_components(links)
     rows = (prints.select("doc_id", "n_shingles", "node").join(labels, "node", "left")
