@@ -34,7 +34,7 @@ CHUNKS, WIDTH = 7, 5  # chunks of a signature and positions in each
 GUARANTEED = 2 * CHUNKS - 1  # differing positions under which no pair is missed
 POSITIONS = 64  # min-hashes in all; one byte of each is kept for comparing
 BINS = 2048  # bits of the odd sketch
-PASSES = 4  # of best partners
+PASSES = 3  # of best partners, at most
 CELL = 400  # rows compared at a time
 FACTORS = np.random.default_rng(7).integers(1, 1 << 31, POSITIONS, np.uint32) * np.uint32(2) + np.uint32(1)
 STEPS = np.random.default_rng(8).integers(1, 1 << 62, 1024, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -186,7 +186,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
                                f"doc_id {kind}, n_shingles bigint, node bigint, signature binary, keys array<bigint>").checkpoint()
     nodes = prints.where("node is not null").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature"), F.first("keys").alias("keys")).checkpoint()
-    posts = nodes.select(F.explode("keys").alias("key"), "node")
+    posts = nodes.select(F.posexplode("keys").alias("at", "key"), "node")
     shared = posts.groupBy("key").agg(F.min("node").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1").select("key", "a")
     posts = posts.join(shared, "key").checkpoint()  # of buckets in which documents meet
 
@@ -203,10 +203,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     met = posts.select("a", F.col("node").alias("b")).where("a <> b").distinct()
     links = confirmed(_attach(met, nodes, mark="signature", size="n_shingles")
                       .mapInPandas(partial(_near, share=share), "a bigint, b bigint").checkpoint())
-    best_only = [True] * PASSES + [False]
-    while best_only:
+    turns = [True] * PASSES + [False]
+    while turns:
+        best_only = turns.pop(0)  # for these one key a chunk does; the last pass takes all
         labels = connected_components(links)
-        placed = (posts.select("key", "node").join(labels, "node", "left")
+        placed = (posts.where(F.col("at") % WIDTH == 0 if best_only else F.lit(True)).select("key", "node").join(labels, "node", "left")
                   .withColumn("component", F.coalesce("component", "node")))
         sizes = placed.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
         open_keys = (sizes.groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("largest"),
@@ -216,12 +217,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         dealt = spread(rows, "key", F.xxhash64("node"), F.col("n") - F.col("most"), F.col("n"),
                        F.col("component") != F.col("largest"), CELL)
         found = (dealt.select("key", "_i", "_j", "_side", "node", "component", "n_shingles", "signature")
-                 .mapInPandas(partial(_likely, share=share, best_only=best_only[0]), "a bigint, b bigint")
+                 .mapInPandas(partial(_likely, share=share, best_only=best_only), "a bigint, b bigint")
                  .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint())
-        if found.isEmpty():
-            break  # no two components hold documents that may link
-        new = confirmed(found)
-        best_only = best_only[1:] if not new.isEmpty() else best_only[-1:] * best_only[0]
+        new = confirmed(found) if not found.isEmpty() else found
+        if new.isEmpty():
+            turns = turns[-1:]
         links = links.union(new)
 
     labels = connected_components(links)
