@@ -127,16 +127,14 @@ def seeded_attributes(df: DataFrame, key: str, specs: Mapping[str, Sequence | tu
 
 
 def dedupe_names(names: Sequence[str]) -> list[str]:
-    """Repeated header names get suffixes: ``x``, ``x_1``, ``x_2``."""
-    seen: dict[str, int] = {}
-    out = []
+    """Repeated header names get suffixes that no other name has: ``x``, ``x_1``, ``x_2``."""
+    taken, out = set(names), []
     for n in names:
-        if n in seen:
-            seen[n] += 1
-            out.append(f"{n}_{seen[n]}")
-        else:
-            seen[n] = 0
-            out.append(n)
+        new, k = n, 0
+        while new in out or (k and new in taken):
+            k += 1
+            new = f"{n}_{k}"
+        out.append(new)
     return out
 
 

@@ -153,9 +153,10 @@ def raw_details_landing(spark: SparkSession, root: str) -> DataFrame:
 
 
 def land_details(spark: SparkSession, raw_path: str, lake_root: str, compression: str | None = "gzip") -> str:
-    """Land raw detail records under ``{lake_root}/film_details/ingest_date=...``; reloading a day
-    replaces only that day."""
-    return sinks.land_snapshot(landing_rows(read_raw_details(spark, raw_path)), lake_root, "film_details",
+    """Land raw detail records with all their columns under ``{lake_root}/film_details/ingest_date=...``;
+    reloading a day replaces only that day."""
+    raw = spark.read.parquet(raw_path)
+    return sinks.land_snapshot(sinks.with_ingest_date(raw), lake_root, "film_details",
                                "ingest_date", compression)
 
 

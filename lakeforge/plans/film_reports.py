@@ -28,8 +28,9 @@ def _model(spark: SparkSession, root: str, reused: bool = True) -> FilmModel:
     return FilmModel.from_raw(spark, root, materialize=reused)
 
 
-def _films_distinct(df: DataFrame):
-    return F.count_distinct("film_id").alias("films")
+def _films():
+    """Number of films, where each appears once in a group."""
+    return F.count("film_id").alias("films")
 
 
 # ---------------------------------------------------------------- top titles
@@ -73,7 +74,7 @@ def profitable_top_titles(spark: SparkSession, root: str) -> DataFrame:
 def roi_by_genre(spark: SparkSession, root: str) -> DataFrame:
     m = _model(spark, root)
     df = m.with_members("genre", ["film_id", "budget", "profit", "roi"])
-    return grouped_with_quantiles(df, ["genre"], [_films_distinct(df)],
+    return grouped_with_quantiles(df, ["genre"], [_films()],
                                   {"median_budget": ("budget", 0.5), "median_profit": ("profit", 0.5),
                                    "median_roi": ("roi", 0.5)})
 
@@ -85,7 +86,7 @@ def genre_pair_frame(m: FilmModel) -> DataFrame:
 
 def revenue_by_genre_pair_of(m: FilmModel) -> DataFrame:
     df = genre_pair_frame(m)
-    return grouped_with_quantiles(df, ["focus_class", "genre"], [_films_distinct(df)],
+    return grouped_with_quantiles(df, ["focus_class", "genre"], [_films()],
                                   {"median_revenue": ("revenue", 0.5)})
 
 
@@ -98,13 +99,13 @@ def approx_revenue_by_genre_pair(spark: SparkSession, root: str, accuracy: int =
     """Same groups, with a one-pass ``percentile_approx`` median (rank error <= n / accuracy)."""
     df = genre_pair_frame(_model(spark, root, reused=False))
     return df.groupBy("focus_class", "genre").agg(
-        _films_distinct(df),
+        _films(),
         F.percentile_approx(F.col("revenue").cast("double"), 0.5, accuracy).alias("approx_median_revenue"))
 
 
 def reception_by_genre(spark: SparkSession, root: str) -> DataFrame:
     df = genre_pair_frame(_model(spark, root))
-    return grouped_with_quantiles(df, ["focus_class", "genre"], [_films_distinct(df)],
+    return grouped_with_quantiles(df, ["focus_class", "genre"], [_films()],
                                   {"median_rating": ("rating", 0.5), "median_vote_average": ("vote_average", 0.5),
                                    "median_votes": ("votes", 0.5), "median_popularity": ("popularity", 0.5)})
 
@@ -139,7 +140,7 @@ def franchise_release_gaps(spark: SparkSession, root: str) -> DataFrame:
 def country_performance(spark: SparkSession, root: str) -> DataFrame:
     m = _model(spark, root)
     df = m.with_members("country_name", ["film_id", "focus_class", "roi", "revenue", "rating"])
-    return grouped_with_quantiles(df, ["country_name", "focus_class"], [_films_distinct(df)],
+    return grouped_with_quantiles(df, ["country_name", "focus_class"], [_films()],
                                   {"median_roi": ("roi", 0.5), "median_revenue": ("revenue", 0.5),
                                    "median_rating": ("rating", 0.5)})
 
@@ -221,7 +222,7 @@ def genre_decade_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Films and exact median ROI per associated genre and release decade."""
     m = _model(spark, root)
     df = m.with_members("genre", ["film_id", "decade", "roi"])
-    return grouped_with_quantiles(df, ["genre", "decade"], [_films_distinct(df)], {"median_roi": ("roi", 0.5)})
+    return grouped_with_quantiles(df, ["genre", "decade"], [_films()], {"median_roi": ("roi", 0.5)})
 
 
 def franchise_timeline(spark: SparkSession, root: str) -> DataFrame:

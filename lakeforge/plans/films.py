@@ -350,10 +350,10 @@ class FilmModel:
     def fact(self) -> DataFrame:
         """Fact with film_key and the foreign keys to franchise, details and language."""
         keyed = self.keyed_films.select("film_key", *FACT_COLUMNS, *DESCRIPTIVE_COLUMNS)
-        fr = self.franchise_dim.select("franchise_key", "collection_id", "collection_name")
+        fr = self.franchise_dim.select("franchise_key", F.col("collection_id").alias("_id"), F.col("collection_name").alias("_name"))
         de = self.details_dim
         la = self.language_dim
-        out = keyed.join(fr, ["collection_id", "collection_name"], "left")
+        out = keyed.join(fr, (F.col("collection_id") == F.col("_id")) & F.col("collection_name").eqNullSafe(F.col("_name")), "left")
         cond = None
         for c in DESCRIPTIVE_COLUMNS:
             t = out[c].eqNullSafe(de[c])
@@ -476,8 +476,9 @@ def run_galaxy_job(spark: SparkSession, credits_path: str, details_path: str, re
             w = w.partitionBy("decade")
         w.parquet(path)
         paths[name] = path
-        if register:
-            from lakeforge.sources.sinks import catalog_table
+    if register:  # only now, so that the catalog never mixes the keys of two runs
+        from lakeforge.sources.sinks import catalog_table
+        for name, path in paths.items():
             catalog_table(spark, table_prefix + name, path, "parquet")
     return paths
 
@@ -536,8 +537,14 @@ def title_fingerprints(spark: SparkSession, root: str) -> DataFrame:
 
 def artist_top_three_ratings(spark: SparkSession, root: str) -> DataFrame:
     """Per artist the three best film ratings; the top-3 is a bounded per-artist window limit."""
-    c = trusted_credits(spark, root).where(F.col("artist_name").isNotNull() & F.col("rating").isNotNull())
-    per_film = c.groupBy("artist_name", "film_id").agg(F.min("rating").alias("rating"))
+    return top_three_ratings(trusted_credits(spark, root))
+
+
+def top_three_ratings(credits: DataFrame) -> DataFrame:
+    """The same from Trusted credits.  A film has one rating, the smallest on any of its rows."""
+    ratings = credits.groupBy(F.col("film_id").alias("_film")).agg(F.min("rating").alias("rating"))
+    per_film = (credits.where("artist_name is not null and rating is not null").select("artist_name", "film_id").distinct()
+                .join(ratings, F.col("film_id").eqNullSafe(F.col("_film"))))
     w = Window.partitionBy("artist_name").orderBy(F.col("rating").desc(), F.col("film_id"))
     top = per_film.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= 3)
     agg = top.groupBy("artist_name").agg(F.sort_array(F.collect_list("rating"), asc=False).alias("top_ratings"))

@@ -184,8 +184,9 @@ TITLE_FINGERPRINTS_SQL = """SELECT id_tmdb, source_file, sha1(min(title)) AS tit
 GROUP BY id_tmdb, source_file"""
 
 ARTIST_TOP_THREE_RATINGS_SQL = "WITH " + TRUSTED_CREDITS_CTE + """,
-pf AS (SELECT artist_name, film_id, min(rating) AS rating FROM tc WHERE artist_name IS NOT NULL
-  AND rating IS NOT NULL GROUP BY ALL),
+fr AS (SELECT film_id, min(rating) AS rating FROM tc GROUP BY film_id),
+pf AS (SELECT DISTINCT tc.artist_name, tc.film_id, fr.rating FROM tc JOIN fr ON tc.film_id IS NOT DISTINCT FROM fr.film_id
+  WHERE tc.artist_name IS NOT NULL AND tc.rating IS NOT NULL),
 r AS (SELECT *, row_number() OVER (PARTITION BY artist_name ORDER BY rating DESC, film_id) AS rn FROM pf)
 SELECT artist_name, list(rating ORDER BY rating DESC) AS top_ratings, sum(rating) / 3 AS score FROM r
 WHERE rn <= 3 GROUP BY artist_name"""

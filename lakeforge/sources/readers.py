@@ -72,5 +72,5 @@ def file_lineage(df: DataFrame, patterns: Mapping[str, str] | None = None) -> Da
     out = df.select("*", F.col("_metadata.file_path").alias("source_path"),
                     F.regexp_extract(F.col("_metadata.file_name"), r"^(.*?)(\.[^.]*)?$", 1).alias("source_stem"))
     for name, pattern in (patterns or {}).items():
-        out = out.withColumn(name, F.nullif(F.regexp_extract("source_path", pattern, 1), F.lit("")))
+        out = out.withColumn(name, F.nullif(F.regexp_extract("source_stem", pattern, 1), F.lit("")))
     return out

@@ -42,8 +42,9 @@ def json_partitioned_sink(df: DataFrame, path: str, by: Sequence[str]) -> None:
 
 
 def json_batched_sink(df: DataFrame, path: str, by: Sequence[str], size: int = 100, spread: int = 8) -> None:
-    """JSON lines partitioned by ``by`` with at most ``size`` records per file."""
-    _dynamic(salted(df, by, spread), by).option("maxRecordsPerFile", size).json(path)
+    """Replace an export of JSON lines partitioned by ``by``, with at most ``size`` records per file."""
+    (salted(df, by, spread).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*by)
+     .option("maxRecordsPerFile", size).json(path))
 
 
 def csv_sink(df: DataFrame, path: str, sep: str = ",", single: bool = False) -> None:
@@ -53,9 +54,9 @@ def csv_sink(df: DataFrame, path: str, sep: str = ",", single: bool = False) ->
 
 
 def text_report_sink(df: DataFrame, line: str, path: str, order: Sequence = ()) -> None:
-    """Write one text line per row, in ``order``, to a single text file."""
+    """Write one text line per row; the part files, read by name, hold the lines in ``order``."""
     out = df.orderBy(*order) if order else df
-    out.select(col(line)).coalesce(1).write.mode("overwrite").text(path)
+    out.select(col(line)).write.mode("overwrite").text(path)
 
 
 def land_snapshot(df: DataFrame, root: str, entity: str, day_column: str = "ingest_date",
@@ -74,10 +75,8 @@ def catalog_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet
     """Register a lake folder as a catalog table and discover its partitions."""
     spark.sql(f"DROP TABLE IF EXISTS `{name}`")  # external table: the files stay
     df = spark.catalog.createTable(name, path=path, source=fmt)
-    try:
+    if any(c.isPartition for c in spark.catalog.listColumns(name)):
         spark.catalog.recoverPartitions(name)
-    except Exception:  # unpartitioned tables have nothing to recover
-        pass
     return spark.table(name)
 
 

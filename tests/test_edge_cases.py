@@ -189,3 +189,15 @@ def test_reports_run_on_empty_model(spark):
     m = model(spark, [credit("tt1")], [detail(1, "tt9")])
     assert m.films.count() == 0
     assert film_reports.revenue_by_genre_pair_of(m).count() == 0
+
+
+def test_a_film_counts_with_one_rating_for_all_its_artists(spark):
+    rows = spark.createDataFrame([("f1", "A", 7.0), ("f1", "B", 9.0), ("f2", "B", 8.0), ("f3", "A", None)],
+                                 "film_id string, artist_name string, rating double")
+    found = {r.artist_name: r.top_ratings for r in films.top_three_ratings(rows).collect()}
+    assert found == {"A": [7.0], "B": [8.0, 7.0]}
+
+
+def test_repeated_headers_never_meet_an_existing_name():
+    from lakeforge.operators.clean import dedupe_names
+    assert dedupe_names(["x", "x", "x_1", "y", "x"]) == ["x", "x_2", "x_1", "y", "x_3"]

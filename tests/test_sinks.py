@@ -26,6 +26,9 @@ def test_batched_json_export_bounds_files_and_round_trips(spark, sf001, scratch)
             assert sum(1 for _ in fh) <= 100
     back = spark.read.schema("id_tmdb long, imdb_id string, title string, genre string, period_start int").json(path)
     assert same(rows, back)
+    few = rows.limit(5)
+    extraction.write_batched_export(few, path, size=100)  # a smaller rerun leaves nothing of the first
+    assert spark.read.json(path).count() == few.count()
 
 
 def test_split_by_source_rerun_keeps_other_datasets(spark, sf001, scratch):
@@ -46,6 +49,8 @@ def test_landing_replaces_only_reloaded_day(spark, sf001, scratch):
     path = extraction.land_details(spark, raw_path, root)
     landed = extraction.raw_details_landing(spark, sf001)
     assert same(landed, spark.read.parquet(path))
+    raw = spark.read.parquet(raw_path)
+    assert same(raw, spark.read.parquet(path))  # every column of the input lands
     day = landed.agg(F.min("ingest_date")).first()[0]
     one_day = landed.where(F.col("ingest_date") == day).limit(1)
     sinks.land_snapshot(one_day, root, "film_details", compression="gzip")

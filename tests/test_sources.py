@@ -46,8 +46,12 @@ def test_nested_json_text_and_lineage(spark, sf001, scratch):
     details.coalesce(1).write.json(path)
     back = readers.json_scan_nested(spark, path, details.schema, multiline=False)
     assert normalized_rows(back.collect()) == normalized_rows(details.collect())
-    lined = readers.file_lineage(back, {"code": r"genre-([0-9]+)-"})
-    assert {r.code for r in lined.select("code").distinct().collect()} == {"80"}
+    landed = os.path.join(scratch, "genre-80-a")  # the folder's code must not be taken for the file's
+    os.mkdir(landed)
+    with open(os.path.join(landed, "genre-10752-b.json"), "w") as out:
+        out.write('{"id_tmdb": 1}')
+    lined = readers.file_lineage(spark.read.json(landed), {"code": r"genre-([0-9]+)-"})
+    assert [r.code for r in lined.collect()] == ["10752"]
     text = os.path.join(scratch, "names")
     spark.read.parquet(os.path.join(sf001, "customer.parquet")).select("c_name").write.text(text)
     assert readers.text_scan(spark, text, "c_name").count() == 1500
