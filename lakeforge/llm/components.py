@@ -12,7 +12,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """``node, component`` for every end of ``links`` (``a, b``); the component is its smallest node.
 
     Each turn moves every node to the smallest neighbour of its smallest neighbour and rewrites the
-    links between what is left, so their number falls geometrically.  Nothing is collected.
+    links between what is left.  Their number falls geometrically if nodes are hashes; along a chain
+    numbered in order it falls slowly.  Nothing is collected.
     """
     checkpoint_root(links.sparkSession)
     edges = links.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint()

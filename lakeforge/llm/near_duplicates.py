@@ -112,7 +112,9 @@ def _fingerprints(batches: Iterator[pd.DataFrame], words: int) -> Iterator[pd.Da
             else:
                 out.append((key, 0, None, None, None))
         frame = pd.DataFrame(out, columns=["doc_id", "n_shingles", "node", "signature", "keys"])
-        yield frame.astype({"doc_id": batch["doc_id"].dtype, "node": "Int64"})
+        # with NULLs among them, integers would pass through floats and lose their last bits
+        frame["node"] = pd.arrays.IntegerArray(np.array([row[2] or 0 for row in out], np.int64), np.array([row[2] is None for row in out], bool))
+        yield frame.astype({"doc_id": batch["doc_id"].dtype})
 
 
 def _sets(batches: Iterator[pd.DataFrame], words: int) -> Iterator[pd.DataFrame]:

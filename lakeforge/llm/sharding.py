@@ -41,7 +41,7 @@ def propagate(cells: DataFrame, shards: int, room: int, rounds: int = 5) -> Data
         asked = [sum(r.members for r in flow if r.wish == s != r.shard) for s in range(shards)]
         if not any(asked):
             break
-        share = [1.0 if a <= room - h else max(0.0, (room - h) / a) for h, a in zip(held, asked)]
+        share = [1.0 if a == 0 or a <= room - h else max(0.0, (room - h) / a) for h, a in zip(held, asked)]
         unit = F.when(F.col("total") > room, F.xxhash64("link", "cell", F.lit(turn))).otherwise(F.xxhash64("link", F.lit(turn)))
         chance = F.shiftrightunsigned(unit, 11) / F.lit(float(1 << 53))
         admitted = chance < F.element_at(F.array(*map(F.lit, share)), F.col("wish") + 1)
