@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from lakeforge.columns import col, table
 from lakeforge.llm.buckets import LEFT, RIGHT, cells, spread
 from lakeforge.llm.components import connected_components
+from lakeforge.operators.joins import join_measured
 from lakeforge.session import checkpoint_root
 
 CHUNKS, WIDTH = 7, 5  # chunks of a signature and positions in each
@@ -197,7 +198,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     def confirmed(pairs: DataFrame) -> DataFrame:
         """Those of the pairs that link by their whole sets, which are made from the texts once more."""
         ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "doc_id"), "node").checkpoint()
-        sets = (texts.join(ends.select("doc_id"), "doc_id", "left_semi").where("length(text) > 0")
+        sets = (join_measured(texts, ends.select("doc_id"), "doc_id", "left_semi").where("length(text) > 0")  # few ends: no text moves
                 .mapInPandas(partial(_sets, words=words), "node bigint, members binary")
                 .join(ends.select("node"), "node", "left_semi").dropDuplicates(["node"]).checkpoint())
         return _attach(pairs, sets, set="members").mapInPandas(partial(_confirm, percent=percent), "a bigint, b bigint").checkpoint()
