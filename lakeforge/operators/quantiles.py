@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeforge.columns import col
+from lakeforge.operators.joins import join_measured
 from lakeforge.session import checkpoint_root
 
 DEFAULT_ACCURACY = 10000
@@ -80,7 +81,7 @@ def grouped_with_quantiles(df: DataFrame, keys: Sequence[str], aggs: Sequence,
     cond = F.lit(True)
     for g in gk:
         cond = cond & values[g].eqNullSafe(b["_b" + g])
-    joined = values.join(b, cond).select(*gk, "qi", "pos", "k1", "k2", "lo", "hi",
+    joined = join_measured(values, b, cond).select(*gk, "qi", "pos", "k1", "k2", "lo", "hi",
                                          F.col("_vals")[F.col("mi")].alias("_v"))
     joined = joined.where(F.col("_v").isNotNull())
     inside = (F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi"))
@@ -110,7 +111,7 @@ def grouped_with_quantiles(df: DataFrame, keys: Sequence[str], aggs: Sequence,
     mcond = F.lit(True)
     for g in gk:
         mcond = mcond & values[g].eqNullSafe(missed["_m" + g])
-    rescue = values.join(missed, mcond, "left_semi") if gk else values.join(missed, mcond, "left_semi")
+    rescue = join_measured(values, missed, mcond, "left_semi")
     exact = (rescue.groupBy(*gk) if gk else rescue.groupBy()).agg(
         *[F.percentile(F.col("_vals")[mi], q).alias(f"_e{si}") for si, (_, mi, q) in enumerate(specs)])
     picks = [F.coalesce(F.max(F.when(F.col("qi") == si, F.col("_q"))), F.max(f"_e{si}")).alias(name)

@@ -172,7 +172,9 @@ def top_even_quantities(spark: SparkSession, root: str) -> DataFrame:
 
 
 def repeat_customers_two_years(spark: SparkSession, root: str, year_a: int = 2022, year_b: int = 2023) -> DataFrame:
-    y = F.year("sale_date")
-    o = _orders(spark, root).where(y.isin(year_a, year_b))
-    per = o.groupBy("customer_id").agg(F.max(y == year_a).alias("_a"), F.max(y == year_b).alias("_b"))
+    def within(year: int) -> Column:  # a range of dates, which the scan can skip by
+        return (F.col("sale_date") >= F.lit(dt.date(year, 1, 1))) & (F.col("sale_date") < F.lit(dt.date(year + 1, 1, 1)))
+
+    o = _orders(spark, root).where(within(year_a) | within(year_b))
+    per = o.groupBy("customer_id").agg(F.max(within(year_a)).alias("_a"), F.max(within(year_b)).alias("_b"))
     return per.where(F.col("_a") & F.col("_b")).select("customer_id")

@@ -93,3 +93,18 @@ def test_dense_keys_do_not_reshuffle_the_rows(spark, sf0001):
     plan = plan_text(surrogate_keys(df, ["o_orderkey"], "k"))
     row_side = plan.split("BroadcastExchange")[0]
     assert "Exchange hashpartitioning" not in row_side
+
+
+def test_exact_medians_keep_values_in_place_without_planner_broadcasts(spark, sf0001):
+    """The small table of brackets is counted and broadcast, so no value is shuffled on a hot group."""
+    from pyspark.sql import functions as F
+    from lakeforge.operators.joins import join_measured
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        values = spark.range(1000).withColumn("g", F.col("id") % 2)
+        brackets = values.groupBy(F.col("g").alias("b")).agg(F.min("id").alias("lo")).checkpoint()
+        plan = plan_text(join_measured(values, brackets, values["g"].eqNullSafe(brackets["b"])))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
