@@ -84,7 +84,7 @@ def most_different(sizes: np.ndarray, share: float) -> np.ndarray:
     """Bits in which the odd sketches of two sets with this sum of sizes may differ if they are similar
     enough.  That is never more than their difference in elements, nor, but for a chance under one in a
     million, five standard errors more than expected for it."""
-    most = sizes * (1 - share) / (1 + share)
+    most = sizes * (1 - share) / (1 + share) + 1e-6  # a whole number may come out just below itself
     odd = (1 - (1 - 2 / BINS) ** most) / 2
     return np.minimum(most, BINS * odd + 5 * np.sqrt(BINS * odd * (1 - odd)))
 

@@ -59,6 +59,13 @@ def test_text_components_equal_brute_force(spark, words, percent):
         i: (len(sets[i]), expected[i], expected[i] == i) for i in expected}
 
 
+def test_texts_that_share_exactly_the_least_part_link(spark):
+    pairs = [[f"p{p}w{i}" for i in range(49)] for p in range(20)]
+    texts = [" ".join(words[:24] + [middle] + words[25:]) for words in pairs for middle in ("one", "other")]  # 40 of 50 shingles
+    rows = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 5, 80).collect()
+    assert {r.doc_id: r.component_id for r in rows} == {i: i - i % 2 for i in range(40)}
+
+
 def test_one_document_of_each_group_stays_with_all_its_columns(spark):
     text = " ".join(f"word{i}" for i in range(30))
     docs = spark.createDataFrame(
