@@ -3,7 +3,8 @@
 Plain e-mail and IP addresses, card and phone numbers are found in the text as it stands.  A
 transducer then rewrites disguises (look-alike letters, spelled digits, "at" and "dot" written out)
 and keeps, for every character it writes, the span it came from.  The same detectors run over the
-rewritten text, and what they add is reported at its place in the original.
+rewritten text, and what they add is reported at its place in the original, also where the plain
+detectors found a part of it.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import re
 import unicodedata
 from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -108,11 +110,12 @@ def rewrite(text: str) -> tuple[str, list[int], list[tuple[int, int, bool]]]:
 
 def detect_disguised(text: str, known: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
     """Identifiers that only show once disguises are rewritten, as spans of the original text; those
-    that touch a known one are left out."""
+    within a known one are left out.  One that reaches beyond is whole where the known one is a part."""
     if not (HINT.search(text) or FOREIGN.search(text)):
         return []
     plain, starts, sources = rewrite(text)
     taken, added = sorted((a, b) for _, a, b in known), []
+    reach = [0, *accumulate((b for _, b in taken), max)]  # how far the first spans go
 
     def source(position: int, end: bool) -> int:
         k = bisect_right(starts, position) - 1
@@ -121,8 +124,7 @@ def detect_disguised(text: str, known: list[tuple[str, int, int]]) -> list[tuple
 
     for kind, start, end in detect(plain):
         a, b = source(start, False), source(end - 1, True)
-        k = bisect_right(taken, (b - 1, len(text) + 1))
-        if not any(y > a for _, y in taken[max(0, k - len(KINDS)):k]):  # each kind's spans are disjoint
+        if reach[bisect_right(taken, (a, len(text) + 1))] < b:
             added.append((kind, a, b))
     return added
 
