@@ -36,10 +36,11 @@ DIGIT = "|".join(DIGITS)
 # A written-out "dot" may stand alone, and an "at" only where one follows: "at home.Now" is prose.
 DISGUISED = re.compile(
     rf"(?P<digits>\b(?:{DIGIT})(?:[ -](?:{DIGIT}))*\b)"
-    r"|(?P<at>\s*[\[({<]\s*(?:at|@)\s*[\])}>]\s*|\s+at\s+(?=[\w-]+(?:\s+dot\s+|\s*[\[({<]\s*(?:dot|\.))))"
-    r"|(?P<dot>\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*|(?<=\w)\s+dot\s+(?=\w))"
+    r"|(?P<at>(?:(?<!\s)\s+)?[\[({<]\s*(?:at|@)\s*[\])}>]\s*|(?<!\s)\s+at\s+(?=[\w-]+(?:\s+dot\s+|\s*[\[({<]\s*(?:dot|\.))))"
+    r"|(?P<dot>(?:(?<!\s)\s+)?[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*|(?<=\w)\s+dot\s+(?=\w))"
     r"|(?P<plus>\bplus\s+(?=[0-9]|(?:" + DIGIT + r")\b))", re.IGNORECASE)
-HINT = re.compile(r"[\[({<]\s?(?:at|dot|@|\.)|\sdot\s|\b(?:" + DIGIT + r")[ -](?:" + DIGIT + r"|dot)\b|\bplus\s", re.IGNORECASE)
+# Found in every text in which DISGUISED finds something.
+HINT = re.compile(r"[\[({<]\s*(?:at|dot|@|\.)|\sdot\s|\b(?:" + DIGIT + r")\b|\bplus\s", re.IGNORECASE)
 
 
 def _folded() -> dict[int, str]:

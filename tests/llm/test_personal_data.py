@@ -21,3 +21,17 @@ def test_partly_disguised_identifiers_are_found_whole(text, whole):
 def test_plain_identifiers_are_reported_once():
     text = "bob@example.org, 10.0.0.1 and, \u0430s ever, +44 20 7946 0958"
     assert len(detect(text)) == 3 and detect_disguised(text, detect(text)) == []
+
+
+@pytest.mark.parametrize("text, kind", [
+    ("host 192.168.one.7 is down", "ip"),
+    ("card 4111 1111 1111 111 one", "card"),
+    ("ask ann [  at  ] example.org", "email"),
+    ("ask ann (\t at ) example.org", "email"),
+])
+def test_a_single_disguise_is_enough(text, kind):
+    assert [k for k, _, _ in detect_disguised(text, detect(text))] == [kind]
+
+
+def test_long_white_space_takes_no_longer():
+    assert masked("one" + " " * 200_000 + "ann [at] example.org") == "one" + " " * 200_000 + "<email>"
