@@ -5,7 +5,8 @@ vectors that rank it among their nearest, with the rank.  A query adds up, over
 pivots' files, how early both rank a pivot, which orders the vectors by the footrule distance of the
 two rankings.  The best of them are ranked anew by inner product on the original components.
 
-Vectors get one more component that brings all to the same length, so that the nearest direction is
+Equal vectors are indexed once, with the ids of their rows, so that copies crowd out neither other vectors
+nor other pivots.  Vectors get one more component that brings all to the same length, so that the nearest direction is
 the one with the largest inner product.  Queries and vectors are dealt to blocks of bounded size.
 """
 
@@ -69,41 +70,50 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     take no part.  Of queries with the same id one is searched; repeated vectors are neighbours each.
     """
     checkpoint_root(vectors.sparkSession)
-    rows = usable(vectors.select("vec_id", "embedding")).withColumn("embedding", F.col("embedding").cast("array<double>")).checkpoint()
+    rows = usable(vectors.select("vec_id", "embedding")).withColumn("embedding", F.col("embedding").cast("array<double>")).withColumn(
+        "node", F.xxhash64("embedding")).checkpoint()
+    # a query needs k of a vector's ids at most, besides its own
+    ids = (rows.groupBy("node", "vec_id").agg(F.count(F.lit(1)).alias("times"))
+           .withColumn("place", F.row_number().over(Window.partitionBy("node").orderBy("vec_id"))).where(F.col("place") <= k + 1)
+           .groupBy("node").agg(F.flatten(F.collect_list(F.array_repeat("vec_id", F.least("times", F.lit(k)).cast("int")))).alias("ids")))
+    nodes = rows.groupBy("node").agg(F.first("embedding").alias("embedding")).join(ids, "node").checkpoint()
     asked = usable(queries.select("vec_id", "embedding")).dropDuplicates(["vec_id"]).withColumn(
         "embedding", F.col("embedding").cast("array<double>")).checkpoint()
     length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x * x))
-    longest = rows.agg(F.max(length)).first()[0] or 1.0
-    chosen = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOTS).toPandas()
+    longest = nodes.agg(F.max(length)).first()[0] or 1.0
+    chosen = nodes.orderBy("node").limit(PIVOTS).select("embedding").toPandas()
     pivots = _lift(matrix(chosen["embedding"]), longest) if len(chosen) else np.zeros((0, 1))
 
     def search(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
         is_query = block["query"].to_numpy()
-        ids, data = block["vec_id"].to_numpy(), matrix(block["embedding"])
-        own, own_ids = data[~is_query], ids[~is_query]
+        data = matrix(block["embedding"])
+        own, own_ids = data[~is_query], block["ids"][~is_query].to_list()
         found: list[Sequence] = []
         if len(own) and is_query.any():
             files = PivotFiles(_lift(own, longest), pivots)
             asking = data[is_query]
-            for query, name, near in zip(asking, ids[is_query], files.order(np.c_[unit(asking), np.zeros(len(asking))])):
+            for query, name, near in zip(asking, block["vec_id"][is_query], files.order(np.c_[unit(asking), np.zeros(len(asking))])):
                 at = files.candidates(near, max(LEAST, int(SHARE * len(own))))
-                at = at[own_ids[at] != name]
                 score = own[at] @ query
-                if len(at) > k:
-                    kept = score >= np.partition(score, len(score) - k)[len(score) - k]
+                if len(at) > k + 1:  # one may have no id but the query's
+                    kept = score >= np.partition(score, len(score) - k - 1)[len(score) - k - 1]
                     at, score = at[kept], score[kept]
-                best = np.lexsort((own_ids[at], -score))[:k]
-                found.append((np.full(len(best), name), own_ids[at][best], score[best]))
+                ids = np.concatenate([own_ids[i] for i in at])
+                score = np.repeat(score, [len(own_ids[i]) for i in at])[ids != name]
+                ids = ids[ids != name]
+                best = np.lexsort((ids, -score))[:k]
+                found.append((np.full(len(best), name), ids[best], score[best]))
         parts = [np.concatenate(p) for p in zip(*found)] if found else [[], [], []]
         return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), parts))).astype(
             {"query_id": "int64", "vec_id": "int64", "score": "float64"})
 
-    across, down = -(-asked.count() // QUERIES) or 1, -(-rows.count() // VECTORS) or 1
-    spot = F.xxhash64("vec_id", "embedding")
-    dealt = (asked.select(F.lit(True).alias("query"), "vec_id", "embedding", F.pmod(spot, F.lit(across)).alias("i"),
+    across, down = -(-asked.count() // QUERIES) or 1, -(-nodes.count() // VECTORS) or 1
+    dealt = (asked.select(F.lit(True).alias("query"), "vec_id", F.lit(None).cast(nodes.schema["ids"].dataType).alias("ids"), "embedding",
+                          F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(across)).alias("i"),
                           F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(down - 1).cast("bigint"))).alias("j"))
-             .unionByName(rows.select(F.lit(False).alias("query"), "vec_id", "embedding", F.pmod(spot, F.lit(down)).alias("j"),
-                                      F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(across - 1).cast("bigint"))).alias("i"))))
+             .unionByName(nodes.select(F.lit(False).alias("query"), F.lit(None).cast(asked.schema["vec_id"].dataType).alias("vec_id"), "ids", "embedding",
+                                       F.pmod("node", F.lit(down)).alias("j"),
+                                       F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(across - 1).cast("bigint"))).alias("i"))))
     found = dealt.groupBy("i", "j").applyInPandas(search, "query_id bigint, vec_id bigint, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

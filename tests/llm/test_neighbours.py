@@ -28,6 +28,24 @@ def test_recall_against_full_search(spark):
         assert np.isclose(r.score, vectors[r.query_id] @ vectors[r.vec_id])
 
 
+def test_a_third_of_the_vectors_are_equal(spark):
+    rng = np.random.default_rng(4)
+    centers = rng.normal(size=(40, 24))
+    vectors = centers[rng.integers(0, 40, 6000)] + rng.normal(size=(6000, 24)) * 0.6
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    copies = np.sort(rng.permutation(6000)[:2000])
+    vectors[copies] = vectors[copies[0]]
+    rows = spark.createDataFrame([(int(i), vectors[i].tolist()) for i in rng.permutation(6000)], SCHEMA)
+    found = {}
+    for r in nearest(rows, rows.where("vec_id % 30 = 0"), 20).orderBy("query_id", "rank").collect():
+        found.setdefault(r.query_id, []).append(r.vec_id)
+    same = set(copies.tolist())
+    for q in same & set(found):
+        assert found[q] == [i for i in copies[:21].tolist() if i != q][:20]
+    others = set(found) - same
+    assert sum(len(set(full_search(vectors, q, 20)) & set(found[q])) for q in others) >= 0.9 * 20 * len(others)
+
+
 def test_ties_unusable_vectors_and_few_candidates(spark):
     rows = spark.createDataFrame(
         [(1, [1.0, 0.0]), (2, [2.0, 0.0]), (3, [2.0, 0.0]), (4, [0.0, 0.0]), (5, None), (6, [float("inf"), 1.0]), (7, [None, 1.0]),
