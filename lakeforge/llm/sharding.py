@@ -1,8 +1,9 @@
 """Spread documents over shards so that linked documents share one and shard sizes stay equal.
 
 Documents with the same text are linked.  Balanced label propagation starts from a hash of the
-document and repeatedly moves linked documents to the shard where most of their neighbours are, as
-long as that shard has room.  Documents without links then fill the shards up to exact quotas.
+document and repeatedly moves whole groups of linked documents to the shard where most of their members
+are among those that have room for them.  Groups that no shard has room for, then documents without
+links, fill the shards up to exact quotas.
 
 Links are never listed as pairs: the members of a group of equal texts are counted per cell (a hash
 of the document id), so a group that holds a third of all rows is at most ``CELLS`` rows of the graph.
@@ -20,36 +21,53 @@ from lakeforge.operators.keys import surrogate_keys
 from lakeforge.session import checkpoint_root
 
 CELLS = 64
+LARGE = 100  # groups of more than this part of a shard are placed one by one, the largest first
+BUCKETS = 1024  # of the small groups that ask for a shard; admitted as far as they fit
 
 
-def propagate(cells: DataFrame, shards: int, room: int, rounds: int = 5) -> DataFrame:
-    """Final ``shard`` of each cell of linked documents (``link, cell, members``).
+def propagate(cells: DataFrame, quota: list[int]) -> DataFrame:
+    """``link, shard`` of each group of linked documents (``link, cell, members``) that fits in a shard.
 
-    In each round a group's most frequent shard asks for the group's other cells.  Where the
-    requests exceed the shard's free room of ``room`` documents, a hash admits the fitting fraction,
-    by whole groups unless the group alone is larger than a shard.
+    No shard gets more documents than its ``quota``.  In each round a group asks for a shard with room
+    for all of it, and a hash deals those that ask to buckets, which are admitted while they fit.  Rounds
+    go on until no shard has room for any group that still waits.
     """
-    group = Window.partitionBy("link")
-    state = cells.withColumn("total", F.sum("members").over(group)).where("total > 1").withColumn(
-        "shard", F.pmod("cell", F.lit(shards)).cast("int")).checkpoint()
-    for turn in range(rounds):
-        votes = state.groupBy("link", "shard").agg(F.sum("members").alias("votes"))
-        wish = votes.groupBy("link").agg(F.max_by("shard", F.struct("votes", F.xxhash64("link", "shard"))).alias("wish"))
-        moves = state.join(wish, "link")
-        flow = moves.groupBy("shard", "wish").agg(F.sum("members").alias("members")).collect()  # shards x shards rows
-        held = [sum(r.members for r in flow if r.shard == s) for s in range(shards)]
-        asked = [sum(r.members for r in flow if r.wish == s != r.shard) for s in range(shards)]
-        if not any(asked):
-            break
-        share = [1.0 if a == 0 or a <= room - h else max(0.0, (room - h) / a) for h, a in zip(held, asked)]
-        unit = F.when(F.col("total") > room, F.xxhash64("link", "cell", F.lit(turn))).otherwise(F.xxhash64("link", F.lit(turn)))
-        chance = F.shiftrightunsigned(unit, 11) / F.lit(float(1 << 53))
-        admitted = chance < F.element_at(F.array(*map(F.lit, share)), F.col("wish") + 1)
-        state = moves.withColumn("shard", F.when(admitted, F.col("wish")).otherwise(F.col("shard"))).drop("wish").checkpoint()
-    return state.select("link", "cell", "shard")
-
-
-def assign_shards(docs: DataFrame, shards: int = 8, rounds: int = 5) -> DataFrame:
+    spark, shards = cells.sparkSession, len(quota)
+    home = F.pmod("cell", F.lit(shards))
+    votes = F.array(*[F.sum(F.when(home == s, F.col("members")).otherwise(0)) for s in range(shards)])
+    groups = cells.groupBy("link").agg(F.sum("members").alias("total"), votes.alias("votes")).where(
+        F.col("total").between(2, max(quota))).checkpoint()
+    large = F.col("total") * LARGE > max(quota)
+    free, found = list(quota), []
+    for group in groups.where(large).orderBy(F.desc("total"), "link").collect():  # at most LARGE a shard's worth of rows
+        fits = [s for s in range(shards) if free[s] >= group.total]
+        if fits:
+            to = min(fits, key=lambda s: (free[s], -group.votes[s]))
+            free[to] -= group.total
+            found.append((group.link, to))
+    placed, waiting, turn = spark.createDataFrame(found, "link bigint, shard int"), groups.where(~large), 0
+    while left := waiting.agg(F.sum("total")).first()[0]:
+        room = F.array(*[F.lit(f).cast("bigint") for f in free])
+        wish = F.array_max(F.transform(F.sequence(F.lit(0), F.lit(shards - 1)), lambda s: F.when(
+            F.get(room, s) >= F.col("total"),
+            F.struct(F.get("votes", s).alias("votes"), F.xxhash64("link", s, F.lit(turn)).alias("chance"), s.alias("shard")))))
+        # where far more ask than fit, only about as many take part as could fill the shard
+        part = F.array(*[F.lit(min(1.0, 2 * shards * f / left)) for f in free])
+        chance = F.shiftrightunsigned(F.xxhash64("link", F.lit(turn)), 11) / F.lit(float(1 << 53))
+        asking = (waiting.withColumn("shard", wish["shard"]).where("shard is not null")
+                  .withColumn("bucket", F.floor(chance * BUCKETS / F.get(part, F.col("shard"))).cast("bigint")).checkpoint())
+        admitted = []
+        for r in asking.where(F.col("bucket") < BUCKETS).groupBy("shard", "bucket").agg(F.sum("total").alias("members")).orderBy("shard", "bucket").collect():
+            if r.members <= free[r.shard]:
+                free[r.shard] -= r.members
+                admitted.append((r.shard, r.bucket))
+        fit = F.broadcast(spark.createDataFrame(admitted, "shard int, bucket bigint"))
+        placed = placed.unionByName(asking.join(fit, ["shard", "bucket"], "left_semi").select("link", "shard"))
+        waiting, turn = asking.join(fit, ["shard", "bucket"], "left_anti").select("link", "total", "votes"), turn + 1
+    return placed
+
+
+def assign_shards(docs: DataFrame, shards: int = 8) -> DataFrame:
     """One row per document: doc_id, size, text_crc32, shard, slot.
 
     Shard counts differ by one at most, and slots run from 0 without gaps in each shard.  ``size`` is
@@ -64,30 +82,26 @@ def assign_shards(docs: DataFrame, shards: int = 8, rounds: int = 5) -> DataFram
                        F.pmod(F.xxhash64("doc_id"), F.lit(CELLS)).cast("int").alias("cell")).checkpoint()
     total = rows.count()
     cells = rows.where("link is not null").groupBy("link", "cell").agg(F.count(F.lit(1)).alias("members"))
-    placed = rows.join(propagate(cells, shards, total // shards, rounds), ["link", "cell"], "left").withColumn(
-        "shard", F.coalesce("shard", F.lit(shards)))  # those without links come last
+    quota = [total // shards + (s < total % shards) for s in range(shards)]
+    whole = cells.select("link", "cell").join(propagate(cells, quota), "link")
+    placed = rows.join(whole, ["link", "cell"], "left").withColumn("shard", F.coalesce("shard", F.lit(shards))).checkpoint()  # the others come last
     ranked = surrogate_keys(placed.drop("cell"), ["shard", "link", "doc_id", "size"], "place")
 
-    quota = [total // shards + (s < total % shards) for s in range(shards)]
     linked = {r.shard: r["count"] for r in placed.groupBy("shard").count().collect()}  # a row a shard
     held = [linked.get(s, 0) for s in range(shards)]
     start = [0, *accumulate(held)]
-    excess = [0, *accumulate(max(0, h - q) for h, q in zip(held, quota))]
-    free = [0, *accumulate(max(0, q - h) for h, q in zip(held, quota))]
+    free = [0, *accumulate(q - h for h, q in zip(held, quota))]
 
     def at(values: list[int], index):
         return F.element_at(F.array(*[F.lit(v).cast("bigint") for v in values]), (index + 1).cast("int"))
 
-    own = F.col("place") - 1 - at(start, F.col("shard"))
-    spare = own - at([*quota, 0], F.col("shard")) + at(excess, F.col("shard"))  # number among those that fill free slots
-    filled = F.size(F.filter(F.array(*[F.lit(v).cast("bigint") for v in free[1:]]), lambda end: end <= F.col("spare")))
-    stays = F.col("own") < at([*quota, 0], F.col("shard"))
-    return (ranked.withColumn("own", own).withColumn("spare", spare).withColumn("filled", filled)
+    filled = F.size(F.filter(F.array(*[F.lit(v).cast("bigint") for v in free[1:]]), lambda end: end <= F.col("own")))
+    stays = F.col("shard") < shards
+    return (ranked.withColumn("own", F.col("place") - 1 - at(start, F.col("shard"))).withColumn("filled", filled)
             .select("doc_id", "size", "text_crc32",
                     F.when(stays, F.col("shard")).otherwise(F.col("filled")).cast("int").alias("to"),
                     F.when(stays, F.col("own")).otherwise(
-                        F.col("spare") - at(free, F.col("filled"))
-                        + at([*[min(h, q) for h, q in zip(held, quota)], 0], F.col("filled"))).alias("slot"))
+                        F.col("own") - at(free, F.col("filled")) + at([*held, 0], F.col("filled"))).alias("slot"))
             .withColumnRenamed("to", "shard"))
 
 

@@ -38,6 +38,19 @@ def test_even_shards_keep_equal_texts_together(spark):
     assert {r.size for r in rows if texts[r.doc_id] in (None, "")} == {1}
 
 
+@pytest.mark.parametrize("pairs, single", [(750, 100), (800, 0)])
+def test_only_groups_that_do_not_fit_are_split(spark, pairs, single):
+    texts = ["hot"] * 800 + [f"pair {i // 2}" for i in range(2 * pairs)] + [f"text {i}" for i in range(single)] + ["large"] * 300
+    rows = assign_shards(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    shards = defaultdict(set)
+    for r in rows:
+        shards[texts[r.doc_id]].add(r.shard)
+    assert [t for t, found in shards.items() if len(found) > 1] == ["hot"]
+    counts = Counter(r.shard for r in rows)
+    assert len(rows) == len(texts) and len(counts) == 8 and max(counts.values()) - min(counts.values()) <= 1
+    assert {(r.shard, r.slot) for r in rows} == {(s, i) for s, n in counts.items() for i in range(n)}
+
+
 @pytest.mark.parametrize("texts", [[], ["one"], ["copy"] * 30])
 def test_shards_of_few_or_equal_documents(spark, texts):
     rows = assign_shards(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 8).collect()
