@@ -16,7 +16,7 @@ import random
 import re
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeforge.columns import table
@@ -29,8 +29,15 @@ SEEDS = [random.Random(band).getrandbits(63) for band in range(BANDS)]
 # Opening sentences of common public licences and the notices that refer to them.
 NOTICES = {
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0"],
-    "GPL-3.0": ["licensed under the GNU General Public License, version 3",
-                "under the terms of the GNU General Public License as published by the Free Software Foundation"],
+    "GPL-2.0": ["licensed under the GNU General Public License, version 2", "licensed under the GNU General Public License v2",
+                "under the terms of the GNU General Public License version 2 as published by the Free Software Foundation",
+                "under the terms of the GNU General Public License as published by the Free Software Foundation; "
+                "either version 2 of the License"],
+    "GPL-3.0": ["licensed under the GNU General Public License, version 3", "licensed under the GNU General Public License v3",
+                "under the terms of the GNU General Public License version 3 as published by the Free Software Foundation",
+                "under the terms of the GNU General Public License as published by the Free Software Foundation; "
+                "either version 3 of the License"],
+    "GPL": ["under the terms of the GNU General Public License as published by the Free Software Foundation"],  # names no version
     "LGPL": ["under the terms of the GNU Lesser General Public License as published by the Free Software Foundation"],
     "AGPL-3.0": ["under the terms of the GNU Affero General Public License"],
     "MIT": ["Released under the MIT License", "Licensed under the MIT License",
@@ -43,6 +50,17 @@ NOTICES = {
                      "Licensed under CC BY-SA 4.0"],
     "CC-BY-NC-4.0": ["licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
                      "Licensed under CC BY-NC 4.0"],
+    "CC0-1.0": ["has waived all copyright and related or neighboring rights to", "CC0 1.0 Universal Public Domain Dedication",
+                "Licensed under CC0 1.0", "Released under CC0 1.0"],
+    "Unlicense": ["This is free and unencumbered software released into the public domain"],
+    "EPL-1.0": ["made available under the terms of the Eclipse Public License v1.0", "licensed under the Eclipse Public License, version 1.0"],
+    "EPL-2.0": ["made available under the terms of the Eclipse Public License 2.0",
+                "made available under the terms of the Eclipse Public License v. 2.0",
+                "made available under the terms of the Eclipse Public License v2.0", "licensed under the Eclipse Public License, version 2.0"],
+    "Zlib": ["Permission is granted to anyone to use this software for any purpose, including commercial applications",
+             "Released under the zlib License", "Licensed under the zlib License"],
+    "BSL-1.0": ["Distributed under the Boost Software License, Version 1.0", "Licensed under the Boost Software License, Version 1.0",
+                "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software"],
 }
 
 
@@ -92,7 +110,8 @@ def find_notices(docs: DataFrame, notices: dict[str, list[str]] | None = None, p
     """doc_id, license, contained (share of the notice's shingles) and position (word at which it starts).
 
     One row for each document and licence, with its best and then first match; documents without a match
-    have none.  NULL, empty and short texts match nothing, nor do notices under five words.  Equal rows
+    have none.  Where notices of several licences match at one place, the one most contained counts, and of
+    those the longest.  NULL, empty and short texts match nothing, nor do notices under five words.  Equal rows
     count as one document, and rows that share an id give the matches of them all.  A NULL id is an id.
     """
     spark = docs.sparkSession
@@ -120,11 +139,22 @@ def find_notices(docs: DataFrame, notices: dict[str, list[str]] | None = None, p
     there = F.col("place.at") - F.ceil(F.col("place.length") / SHINGLE)
     first = F.greatest(F.lit(0), there).cast("int")
     region = F.slice("words", first + 1, (F.col("place.length") + 2 * F.ceil(F.col("place.length") / SHINGLE)).cast("int"))
-    found = (texts.join(places, texts["doc_id"].eqNullSafe(places["of"])).select("doc_id", word_list(F.col("text")).alias("words"), "places")
-             .select("doc_id", F.explode(F.transform("places", lambda p: p)).alias("place"), "words"))
+    found = (texts.join(places, texts["doc_id"].eqNullSafe(places["of"])).select("doc_id", F.xxhash64("text").alias("row"), word_list(F.col("text")).alias("words"), "places")
+             .select("doc_id", "row", F.explode(F.transform("places", lambda p: p)).alias("place"), "words"))
     contained = F.size(F.array_intersect("place.shingles", _distinct_shingles(region))) / F.size("place.shingles")
-    best = (found.select("doc_id", "place.license", F.greatest(F.lit(0), F.col("place.at")).alias("position"), contained.alias("contained"))
-            .where(F.col("contained") * 100 >= percent).groupBy("doc_id", "license")
+    matches = found.select("doc_id", "row", "place.license", "place.length", "place.at", contained.alias("contained")).where(F.col("contained") * 100 >= percent)
+    longest = max((len(text) for _, text in listed), default=0)  # letters: more than any notice has words
+    near = F.collect_set(F.struct("license", "length", "at", "contained")).over(
+        Window.partitionBy("doc_id", "row").orderBy("at").rangeBetween(-longest, longest))
+
+    def beaten(other: Column) -> Column:
+        """Whether another licence's better match covers over half of the shorter of the two."""
+        both = F.least(other["at"] + other["length"], F.col("at") + F.col("length")) - F.greatest(other["at"], "at")
+        return ((other["license"] != F.col("license")) & (2 * both > F.least(other["length"], "length"))
+                & (F.struct(other["contained"], other["length"]) > F.struct("contained", "length")))
+
+    best = (matches.withColumn("near", near).where(~F.exists("near", beaten))
+            .select("doc_id", "license", F.greatest(F.lit(0), F.col("at")).alias("position"), "contained").groupBy("doc_id", "license")
             .agg(F.min_by(F.struct("contained", "position"), F.struct(-F.col("contained"), "position")).alias("best")))
     return best.select("doc_id", "license", "best.contained", "best.position")
 
