@@ -115,7 +115,7 @@ def _fingerprints(batches: Iterator[pd.DataFrame], words: int) -> Iterator[pd.Da
         frame = pd.DataFrame(out, columns=["doc_id", "n_shingles", "node", "signature", "keys"])
         # with NULLs among them, integers would pass through floats and lose their last bits
         frame["node"] = pd.arrays.IntegerArray(np.array([row[2] or 0 for row in out], np.int64), np.array([row[2] is None for row in out], bool))
-        yield frame.astype({"doc_id": batch["doc_id"].dtype})
+        yield frame.assign(row=batch["row"].to_numpy()).astype({"doc_id": batch["doc_id"].dtype})
 
 
 def _sets(batches: Iterator[pd.DataFrame], words: int) -> Iterator[pd.DataFrame]:
@@ -182,11 +182,16 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     is the smallest document id that links reach.  Texts without words link with nothing.  A NULL id
     has no component and is kept.  Equal rows get equal answers.
     """
+    return _grouped(docs, words, percent).select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """What :func:`near_duplicates` gives, with ``row``, a hash of the text, and ``group``, NULL without words."""
     checkpoint_root(docs.sparkSession)
     kind = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select("doc_id", "text")
-    prints = texts.mapInPandas(partial(_fingerprints, words=words),
-                               f"doc_id {kind}, n_shingles bigint, node bigint, signature binary, keys array<bigint>").checkpoint()
+    prints = texts.withColumn("row", F.xxhash64("text")).mapInPandas(partial(_fingerprints, words=words),
+                               f"doc_id {kind}, n_shingles bigint, node bigint, signature binary, keys array<bigint>, row bigint").checkpoint()
     nodes = prints.where("node is not null").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature"), F.first("keys").alias("keys")).checkpoint()
     posts = nodes.select(F.posexplode("keys").alias("at", "key"), "node")
@@ -228,21 +233,27 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         links = links.union(new)
 
     labels = connected_components(links)
-    rows = (prints.select("doc_id", "n_shingles", "node").join(labels, "node", "left")
+    rows = (prints.select("doc_id", "n_shingles", "node", "row").join(labels, "node", "left")
             .withColumn("group", F.coalesce("component", "node")))
     first = rows.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("first"))
     return (rows.join(first, "group", "left")
             .withColumn("component_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("first", "doc_id")))
-            .select("doc_id", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept")))
+            .select("row", "group", "doc_id", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept")))
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each group of near-duplicates, that with the smallest id.  Of rows
     that repeat both id and text one stays."""
     checkpoint_root(docs.sparkSession)
-    groups = near_duplicates(docs, words, percent).select("doc_id", "kept").checkpoint()
-    left = docs.join(groups.where("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(*map(col, docs.columns))
+    groups = _grouped(docs, words, percent).select("doc_id", "row", "group", "kept").checkpoint()
     repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id").checkpoint()
+    gone = groups.where("not kept").select("doc_id", "row")
+    if not repeated.isEmpty():  # different texts of a group may share its smallest id
+        first = groups.where("kept and group is not null").join(repeated, "doc_id", "left_semi")
+        least = first.groupBy("group").agg(F.min("row").alias("least"))
+        gone = gone.unionByName(first.join(least, "group").where("row > least").select("doc_id", "row"))
+    gone = gone.distinct().select(F.col("doc_id").alias("of"), F.col("row").alias("gone"))
+    left = docs.join(gone, (docs["doc_id"] == gone["of"]) & (F.xxhash64(docs["text"]) == gone["gone"]), "left_anti")
     if repeated.isEmpty():
         return left
     once = left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])

@@ -77,6 +77,13 @@ def test_one_document_of_each_group_stays_with_all_its_columns(spark):
         [(2, text, "y"), (7, "something else altogether", None), (None, text, "z"), (8, None, "n"), (9, "", "e")], key=str)
 
 
+def test_different_texts_with_one_id_are_judged_apart(spark):
+    text = " ".join(f"word{i}" for i in range(60))
+    docs = spark.createDataFrame([(1, text), (1, text + " more"), (5, text), (5, "something else altogether")], "doc_id long, text string")
+    left = sorted(map(tuple, drop_near_duplicates(docs).collect()))
+    assert len(left) == 2 and left[0][0] == 1 and left[1] == (5, "something else altogether")
+
+
 def test_no_documents(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicates(empty).count() == 0
