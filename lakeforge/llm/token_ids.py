@@ -11,6 +11,7 @@ import json
 import os
 import re
 import unicodedata
+from functools import lru_cache
 
 import numpy as np
 import regex
@@ -72,3 +73,9 @@ class TokenIds:
             found = self.words.findall(unicodedata.normalize("NFC", text).lower())
             text = WORD_END.join([*found, ""])
         return np.array(self.fast.encode_ordinary(text), ID)
+
+
+@lru_cache(maxsize=4)
+def token_ids(path: str) -> TokenIds:
+    """The vocabulary of a file, opened once by each worker."""
+    return TokenIds(path)
