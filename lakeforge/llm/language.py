@@ -11,20 +11,20 @@ Words are scored once and remembered, so the work follows the vocabulary rather
 
 from __future__ import annotations
 
-import re
 from collections import Counter
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeforge.columns import table
+from lakeforge.llm.texts import map_texts
 from lakeforge.operators.joins import join_measured
 from lakeforge.session import checkpoint_root
 
-WORD = re.compile(r"[^\W\d_]+")  # runs of letters
+WORD = regex.compile(r"\p{L}+")
 ORDER = 4
 MULTIPLIER = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 START, END = 2, 3  # code points that no word holds
@@ -104,12 +104,14 @@ class LanguageModels:
     def __init__(self, counts: dict[str, Counter]):
         self.languages = sorted(counts)
         self.models = [KneserNey(counts[name]) for name in self.languages]
-        vocabulary = sorted(set().union(*counts.values())) if counts else []
+        self.memory: dict[str, int] = {}
+        self.slope, self.shift, self.usual, self.spread = 1.0, 0.0, np.inf, 0.0
+        if not counts:
+            return
+        vocabulary = sorted(set().union(*counts.values()))
         grams, contexts = _grams(vocabulary)[0], _contexts(vocabulary)
         self.known, first = np.unique(grams[-1], return_index=True)
         self.logs = self._logs([g[first] for g in grams], [c[first] for c in contexts])
-        self.slope, self.shift, self.usual, self.spread = 1.0, 0.0, np.inf, 0.0
-        self.memory: dict[str, int] = {}
 
     def __getstate__(self) -> dict:
         return self.__dict__ | {"memory": {}, "scores": None}
@@ -159,6 +161,8 @@ class LanguageModels:
     def calibrate(self, texts: list[str], languages: list[str]) -> None:
         """Fit the probability of a right answer by the lead, and how surprising a text of a known
         language may be, on labelled texts that the models have not seen."""
+        if not texts or not self.languages:
+            return
         entropy, size = self.entropies(texts)
         kept = size > 0
         if not kept.any():
@@ -172,9 +176,9 @@ class LanguageModels:
         self.spread = float(np.sqrt(np.mean((lowest - self.usual) ** 2 * np.minimum(size, 400))))
 
     def predict(self, texts: list[str | None], least_score: float, errors: float) -> pd.DataFrame:
-        entropy, size = self.entropies(texts)
-        if not self.languages:
+        if not self.languages:  # nothing was learnt
             return pd.DataFrame({"lang_pred": [UNKNOWN] * len(texts), "score": 0.0, "rejected": True})
+        entropy, size = self.entropies(texts)
         named = size > 0
         score = 1 / (1 + np.exp(-np.clip(self.slope * self._lead(entropy, size) + self.shift, -50, 50)))
         limit = self.usual + 0.5 + errors * self.spread / np.sqrt(np.clip(size, 1, 400))
@@ -226,27 +230,22 @@ def identify(docs: DataFrame, models: LanguageModels, least_score: float = 0.5,
 
     Texts that are NULL or hold no letter get ``und``, score 0 and are rejected.  Texts with a score
     under ``least_score``, or ``errors`` standard errors more surprising than usual, keep their
-    nearest language and are rejected.  Equal rows get equal answers.
+    nearest language and are rejected, and so is every text if nothing was learnt.  Equal rows get equal
+    answers.
     """
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for at in range(0, len(batch), 500):
-                rows = batch.iloc[at:at + 500]
-                yield pd.concat([rows[["doc_id"]].reset_index(drop=True),
-                                 models.predict(rows["text"].tolist(), least_score, errors)], axis=1)
+    def score(texts: list[str | None]) -> tuple[range, list]:
+        found = models.predict(texts, least_score, errors)
+        return range(len(texts)), [found["lang_pred"], found["score"], found["rejected"]]
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(
-        score, f"doc_id {kind}, lang_pred string, score double, rejected boolean")
+    return map_texts(docs, score, "lang_pred string, score double, rejected boolean")
 
 
 def keep_identified(docs: DataFrame, models: LanguageModels, least_score: float = 0.5, errors: float = 8.0) -> DataFrame:
-    """``docs`` without the rows that :func:`identify` rejects."""
-    def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield batch[~models.predict(batch["text"].tolist(), least_score, errors)["rejected"].to_numpy(bool)]
+    """``docs`` without the rows that :func:`identify` rejects; those that stay keep all their columns."""
+    def keep(texts: list[str | None]) -> tuple[np.ndarray, list]:
+        return np.flatnonzero(~models.predict(texts, least_score, errors)["rejected"].to_numpy(bool)), []
 
-    return docs.mapInPandas(keep, docs.schema)
+    return map_texts(docs, keep, keep=docs.columns)
 
 
 def held_out(key: str, folds: int, fold: int) -> Column:

@@ -15,70 +15,38 @@ from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeforge.columns import table
+from lakeforge.llm.texts import map_texts
+from lakeforge.llm.token_ids import ID, token_ids
 from lakeforge.session import checkpoint_root
 
 END_ID = 0  # closes each document
-ID = np.dtype("<u4")
-REMEMBERED = 500_000
 PIECES_PER_PACKER = 60_000
 BATCH = 3_000  # pieces that arrive longest first; they would fill fewer sequences than can be open
 
 
-class TokenIds:
-    """Token ids of texts as little-endian bytes.
-
-    For a tokenizer that drops white space, the ids of a text are those of its words in turn.  Words
-    repeat, so each worker keeps the ids of those it has seen.
-    """
-
-    def __init__(self, path: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks are the parallelism
-        from tokenizers import Tokenizer
-        self.tokenizer = Tokenizer.from_file(path)
-        self.memory: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        split = [t.translate({9: " ", 10: " ", 13: " "}).split(" ") for t in texts]
-        if len(self.memory) > REMEMBERED:
-            self.memory = {}
-        new = [w for w in set().union(*split) if w not in self.memory]
-        for at in range(0, len(new), 10_000):
-            part = new[at:at + 10_000]
-            for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.memory[word] = np.array(found.ids, ID).tobytes()
-        return [b"".join(map(self.memory.__getitem__, words)) for words in split]
-
-
 def tokenize(docs: DataFrame, tokenizer: str, length: int = 2048, keep_ids: bool = False) -> DataFrame:
     """One row per piece: doc_id, piece, start, length, ids_crc32 and, if asked for, ids.
 
     A document is its ids and a closing 0.  NULL and empty texts are that 0 alone.  Only documents
-    longer than ``length`` are cut, into full pieces and a rest.
+    longer than ``length`` are cut, into full pieces and a rest.  Repeated rows give pieces each.
     """
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, step, end = TokenIds(tokenizer), length * ID.itemsize, np.array([END_ID], ID).tobytes()
-        for batch in batches:
-            for at in range(0, len(batch), 200):
-                rows = batch.iloc[at:at + 200]
-                out = []
-                for key, ids in zip(rows["doc_id"], encoder.encode([t or "" for t in rows["text"]])):
-                    ids += end
-                    for piece, a in enumerate(range(0, len(ids), step)):
-                        part = ids[a:a + step]
-                        out.append((key, piece, a // ID.itemsize, len(part) // ID.itemsize, zlib.crc32(part),
-                                    *([np.frombuffer(part, ID).astype("i4")] if keep_ids else [])))
-                yield pd.DataFrame(out, columns=names)
-
-    names = ["doc_id", "piece", "start", "length", "ids_crc32"] + ["ids"] * keep_ids
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(
-        cut, f"doc_id {kind}, piece int, start bigint, length bigint, ids_crc32 bigint" + ", ids array<int>" * keep_ids)
+    def cut(texts: list[str | None]) -> tuple[list, list]:
+        encoder, of, out = token_ids(tokenizer), [], []
+        for i, text in enumerate(texts):
+            ids = np.append(encoder.encode(text or ""), ID.type(END_ID))
+            for start in range(0, len(ids), length):
+                part = ids[start:start + length]
+                of.append(i)
+                out.append((start // length, start, len(part), zlib.crc32(part.tobytes()), *([part.astype("i4")] if keep_ids else [])))
+        return of, list(zip(*out))
+
+    return map_texts(docs, cut, "piece int, start bigint, length bigint, ids_crc32 bigint" + ", ids array<int>" * keep_ids)
 
 
 class BestFit:
@@ -119,24 +87,25 @@ class BestFit:
 def pack(pieces: DataFrame, length: int = 2048, most_open: int = 2048) -> DataFrame:
     """``pieces`` with sequence_id and offset.  ``pieces`` must be materialised, since it is counted.
 
-    The pieces of one hashed share come in hashed batches, the longest of each batch first, so a rerun
+    Repeated pieces are placed each.  The pieces of one hashed share come in hashed batches, the longest of each batch first, so a rerun
     gives the same sequences.  A sequence's pieces lie in it one after another without gaps.
     """
     total = pieces.count()
     packers = -(-total // PIECES_PER_PACKER) or 1
     columns = pieces.columns
 
-    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer, first = BestFit(length, most_open), TaskContext.get().partitionId() << 33
         for batch in batches:
-            spots = [packer.place(size) for size in batch["length"].tolist()]
-            yield batch[columns].assign(sequence_id=[first + s for s, _ in spots], offset=[o for _, o in spots])
+            spots = [packer.place(size) for size in batch["length"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([*map(batch.column, columns), pa.array([first + s for s, _ in spots], pa.int64()),
+                                              pa.array([o for _, o in spots], pa.int64())], names=[*columns, "sequence_id", "offset"])
 
     order = F.xxhash64("doc_id", "piece", "ids_crc32")
     shares = pieces.withColumn("_order", order).repartition(packers, "_order").sortWithinPartitions(
         F.pmod(F.xxhash64("_order"), F.lit(-(-total // (packers * BATCH)) or 1)), F.desc("length"), "_order", "doc_id", "piece")
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pieces.schema)
-    return shares.mapInPandas(place, f"{schema}, sequence_id bigint, offset bigint")
+    return shares.mapInArrow(place, f"{schema}, sequence_id bigint, offset bigint")
 
 
 def pack_documents(docs: DataFrame, tokenizer: str | None = None, length: int = 2048, keep_ids: bool = False) -> DataFrame:

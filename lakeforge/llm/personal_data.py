@@ -12,14 +12,13 @@ from __future__ import annotations
 import re
 import unicodedata
 from bisect import bisect_right
-from collections.abc import Iterator
 from itertools import accumulate
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeforge.columns import table
+from lakeforge.columns import cols, table
+from lakeforge.llm.texts import map_texts
 
 KINDS = ("email", "ip", "card", "phone")
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -27,8 +26,9 @@ DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 ADDRESS = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-# Latin look-alikes: Cyrillic and Greek letters, with the letters they pass for.
-LOOKALIKES = dict(zip("АВЕКМНОРСТХаеорсухіјѕԁԛԝΑΒΕΖΗΙΚΜΝΟΡΤΥΧοα", "ABEKMHOPCTXaeopcyxijsdqwABEZHIKMNOPTYXoa"))
+# Latin look-alikes: Cyrillic and Greek letters, with the letters they pass for, then the four signs that
+# case-insensitive patterns take for an i, k or s.
+LOOKALIKES = dict(zip("АВЕКМНОРСТХаеорсухіјѕԁԛԝΑΒΕΖΗΙΚΜΝΟΡΤΥΧοα" "ıİ\u212Aſ", "ABEKMHOPCTXaeopcyxijsdqwABEZHIKMNOPTYXoa" "iIKs"))
 DASHES = "‐‑‒–—−"
 DIGITS = {"zero": "0", "one": "1", "two": "2", "three": "3", "four": "4",
           "five": "5", "six": "6", "seven": "7", "eight": "8", "nine": "9"}
@@ -136,29 +136,26 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     Offsets count code points of the whole text; the end is exclusive.  NULL and empty texts have an
     empty array.  Equal rows give equal rows.
     """
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = []
-            for text in batch["text"]:
-                plain = detect(text) if text else []
-                spans = [(*s, False) for s in plain] + [(*s, True) for s in (detect_disguised(text, plain) if text else [])]
-                spans.sort(key=lambda s: (KINDS.index(s[0]), s[1]))
-                found.append([dict(zip(("kind", "start", "end", "disguised"), s)) for s in spans])
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "found": found})
+    def scan(texts: list[str | None]) -> tuple[range, list]:
+        found = []
+        for text in texts:
+            plain = detect(text) if text else []
+            spans = [(*s, False) for s in plain] + [(*s, True) for s in (detect_disguised(text, plain) if text else [])]
+            spans.sort(key=lambda s: (KINDS.index(s[0]), s[1]))
+            found.append([dict(zip(("kind", "start", "end", "disguised"), s)) for s in spans])
+        return range(len(texts)), [found]
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(
-        scan, f"doc_id {kind}, found array<struct<kind:string,start:int,end:int,disguised:boolean>>")
+    return map_texts(docs, scan, "found array<struct<kind:string,start:int,end:int,disguised:boolean>>")
 
 
 def mask(docs: DataFrame) -> DataFrame:
     """``docs`` with each identifier in ``text`` replaced by its kind in angle brackets; overlapping
-    ones become one.  All other columns and rows stay."""
-    def replace(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield batch.assign(text=[masked(t) if t else t for t in batch["text"]])
+    ones become one.  All other columns and rows stay, repeated ones too; NULL and empty texts are as before."""
+    def replace(texts: list[str | None]) -> tuple[range, list]:
+        return range(len(texts)), [[masked(t) if t else t for t in texts]]
 
-    return docs.mapInPandas(replace, docs.schema)
+    others = [c for c in docs.columns if c != "text"]
+    return map_texts(docs, replace, "text string", keep=others).select(*cols(docs.columns))
 
 
 def masked(text: str) -> str:

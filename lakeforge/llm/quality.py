@@ -8,16 +8,15 @@ on labelled documents outside the dictionaries, is the score.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pandas as pd
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeforge.columns import table
 from lakeforge.llm.language import fit_logistic, held_out, sample_by_hash
+from lakeforge.llm.texts import map_texts
+from lakeforge.operators.joins import join_measured
 
 BLOCK = 1024  # bytes compressed at a time: short, so that the dictionary and not the text itself decides
 DICTIONARY = 64 * 1024
@@ -34,6 +33,8 @@ class CompressionClassifier:
 
     @staticmethod
     def _build(samples: list[bytes]) -> bytes:
+        if not samples:
+            return b""
         try:
             return zstandard.train_dictionary(DICTIONARY, samples, level=LEVEL).as_bytes()
         except zstandard.ZstdError:  # too few samples to train on: their text itself serves
@@ -46,8 +47,9 @@ class CompressionClassifier:
         if self.compressors is None:
             self.compressors = []
             for data in self.dictionaries:
-                dictionary = zstandard.ZstdCompressionDict(data)
-                dictionary.precompute_compress(level=LEVEL)
+                dictionary = zstandard.ZstdCompressionDict(data) if data else None  # none: no text of that class
+                if dictionary:
+                    dictionary.precompute_compress(level=LEVEL)
                 self.compressors.append(zstandard.ZstdCompressor(
                     dict_data=dictionary, level=LEVEL, write_content_size=False, write_dict_id=False))
         return self.compressors
@@ -70,26 +72,26 @@ class CompressionClassifier:
         return 1 / (1 + np.exp(-np.clip(self.slope * self.differences(texts) + self.shift, -50, 50)))
 
 
-def train(labelled: DataFrame, sample: int = 2000, pieces: int = 4) -> CompressionClassifier:
-    """Classifier from ``doc_id, text, quality`` (1 good, 0 bad): about ``sample`` documents a class,
-    of which three quarters give up to ``pieces`` evenly spaced blocks each to the dictionaries and the
-    rest calibrate.  Rows without text or label teach nothing."""
-    rows = labelled.where("quality in (0, 1) and length(text) > 0").select("doc_id", "text", "quality")
-    chosen = sample_by_hash(rows, F.col("doc_id"), "quality", sample).withColumn(
+def train(docs: DataFrame, labels: DataFrame, sample: int = 2000, pieces: int = 4) -> CompressionClassifier:
+    """Classifier from ``doc_id, text`` and ``doc_id, quality`` (1 good, 0 bad): about ``sample`` documents a
+    class, of which three quarters give up to ``pieces`` evenly spaced blocks each to the dictionaries and the
+    rest calibrate.  Labels are sampled first, so only the texts of the sample are moved.  Rows without text
+    or label teach nothing; without any, all texts score alike."""
+    picked = sample_by_hash(labels.where("quality in (0, 1)").select("doc_id", "quality"), F.col("doc_id"), "quality", sample).checkpoint()
+    chosen = join_measured(docs.where("length(text) > 0").select("doc_id", "text"), picked, "doc_id").withColumn(
         "part", F.pmod(F.xxhash64("doc_id"), F.lit(4))).checkpoint()
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            out = []
-            for key, text, quality in zip(batch["doc_id"], batch["text"], batch["quality"]):
-                data = text.encode("utf-8", "replace")
-                starts = range(0, len(data), max(BLOCK, -(-len(data) // pieces)))
-                out += [(key, a, quality, data[a:a + BLOCK]) for a in starts]
-            yield pd.DataFrame(out, columns=["doc_id", "start", "quality", "block"])
-
-    kind = {c: rows.schema[c].dataType.simpleString() for c in ("doc_id", "quality")}
-    blocks = chosen.where("part > 0").select("doc_id", "text", "quality").mapInPandas(
-        cut, f"doc_id {kind['doc_id']}, start bigint, quality {kind['quality']}, block binary").toPandas()
+    def cut(texts: list[str]) -> tuple[list, list]:
+        of, starts, blocks = [], [], []
+        for i, text in enumerate(texts):
+            data = text.encode("utf-8", "replace")
+            for start in range(0, len(data), max(BLOCK, -(-len(data) // pieces))):
+                of.append(i)
+                starts.append(start)
+                blocks.append(data[start:start + BLOCK])
+        return of, [starts, blocks]
+
+    blocks = map_texts(chosen.where("part > 0"), cut, "start bigint, block binary", keep=["doc_id", "quality"]).toPandas()
     blocks = blocks.sort_values(["doc_id", "start", "block"])
     model = CompressionClassifier(*[[bytes(b) for b in blocks["block"][blocks["quality"] == q]] for q in (1, 0)])
     checks = chosen.where("part = 0").select("text", "quality").toPandas()
@@ -99,21 +101,15 @@ def train(labelled: DataFrame, sample: int = 2000, pieces: int = 4) -> Compressi
 
 def score_quality(docs: DataFrame, model: CompressionClassifier) -> DataFrame:
     """doc_id and score (0 to 1, higher is better) of each row, by its whole text.  NULL and empty
-    texts get the score of a text that both dictionaries compress alike."""
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "score": model.score(batch["text"].tolist())})
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(score, f"doc_id {kind}, score double")
+    texts get the score of a text that both dictionaries compress alike.  Equal rows get equal scores."""
+    return map_texts(docs, lambda texts: (range(len(texts)), [model.score(texts)]), "score double")
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality of every document, learnt from labels outside the held-out quarter:
     doc_id, held_out, score, predicted (1 from a score of 0.7)."""
     docs = table(spark, root, "documents").select("doc_id", "text")
-    labels = (table(spark, root, "labels").where("quality is not null").groupBy("doc_id")
+    labels = (table(spark, root, "labels").where("quality is not null").where(~held_out("doc_id", 4, 2)).groupBy("doc_id")
               .agg(F.round(F.avg("quality")).cast("int").alias("quality")))
-    model = train(docs.where(~held_out("doc_id", 4, 2)).join(labels, "doc_id"))
-    return score_quality(docs, model).select("doc_id", held_out("doc_id", 4, 2).alias("held_out"), "score",
-                                             (F.col("score") >= 0.7).cast("int").alias("predicted"))
+    return score_quality(docs, train(docs, labels)).select("doc_id", held_out("doc_id", 4, 2).alias("held_out"), "score",
+                                                           (F.col("score") >= 0.7).cast("int").alias("predicted"))
