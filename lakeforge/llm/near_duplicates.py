@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from lakeforge.columns import col, table
 from lakeforge.llm.buckets import LEFT, RIGHT, cells, spread
 from lakeforge.llm.components import connected_components
+from lakeforge.llm.texts import map_texts
 from lakeforge.operators.joins import join_measured
 from lakeforge.session import checkpoint_root
 
@@ -37,6 +38,7 @@ POSITIONS = 64  # min-hashes in all; one byte of each is kept for comparing
 BINS = 2048  # bits of the odd sketch
 PASSES = 3  # of best partners, at most
 CELL = 400  # rows compared at a time
+FEW_ENDS = 200_000  # ids of documents that may be sent to all tasks
 FACTORS = np.random.default_rng(7).integers(1, 1 << 31, POSITIONS, np.uint32) * np.uint32(2) + np.uint32(1)
 STEPS = np.random.default_rng(8).integers(1, 1 << 62, 1024, np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -102,20 +104,16 @@ def _opened(signatures: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return rows[:, :POSITIONS], np.ascontiguousarray(rows[:, POSITIONS:]).view(np.uint64)
 
 
-def _fingerprints(batches: Iterator[pd.DataFrame], words: int) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        out = []
-        for key, text in zip(batch["doc_id"], batch["text"]):
-            found = shingles(text, words)
-            if len(found):
-                low, own = signature(found), np.bitwise_xor.reduce(_mixed(found + np.uint64(len(found)))).view(np.int64)
-                out.append((key, len(found), int(own), low.astype(np.uint8).tobytes() + odd_sketch(found).tobytes(), chunk_keys(low)))
-            else:
-                out.append((key, 0, None, None, None))
-        frame = pd.DataFrame(out, columns=["doc_id", "n_shingles", "node", "signature", "keys"])
-        # with NULLs among them, integers would pass through floats and lose their last bits
-        frame["node"] = pd.arrays.IntegerArray(np.array([row[2] or 0 for row in out], np.int64), np.array([row[2] is None for row in out], bool))
-        yield frame.assign(row=batch["row"].to_numpy()).astype({"doc_id": batch["doc_id"].dtype})
+def _fingerprints(texts: list[str | None], words: int) -> tuple[range, list]:
+    out = []
+    for text in texts:
+        found = shingles(text, words)
+        if len(found):
+            low, own = signature(found), np.bitwise_xor.reduce(_mixed(found + np.uint64(len(found)))).view(np.int64)
+            out.append((len(found), int(own), low.astype(np.uint8).tobytes() + odd_sketch(found).tobytes(), chunk_keys(low)))
+        else:
+            out.append((0, None, None, None))
+    return range(len(texts)), list(zip(*out))
 
 
 def _sets(batches: Iterator[pd.DataFrame], words: int) -> Iterator[pd.DataFrame]:
@@ -169,7 +167,11 @@ def _near(batches: Iterator[pd.DataFrame], share: float) -> Iterator[pd.DataFram
 
 
 def _attach(pairs: DataFrame, nodes: DataFrame, **columns: str) -> DataFrame:
-    """``pairs`` with columns of both ends' nodes, under the given names and ``_a`` or ``_b``."""
+    """``pairs`` with columns of both ends' nodes, under the given names and ``_a`` or ``_b``.  ``pairs``
+    must be materialised."""
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("node"))
+    if ends.limit(FEW_ENDS + 1).count() <= FEW_ENDS:  # only the nodes that are asked for move
+        nodes = nodes.join(F.broadcast(ends.distinct()), "node", "left_semi")
     for end in ("a", "b"):
         pairs = pairs.join(nodes.select(F.col("node").alias(end), *[F.col(c).alias(f"{to}_{end}") for to, c in columns.items()]), end)
     return pairs
@@ -188,10 +190,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """What :func:`near_duplicates` gives, with ``row``, a hash of the text, and ``group``, NULL without words."""
     checkpoint_root(docs.sparkSession)
-    kind = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select("doc_id", "text")
-    prints = texts.withColumn("row", F.xxhash64("text")).mapInPandas(partial(_fingerprints, words=words),
-                               f"doc_id {kind}, n_shingles bigint, node bigint, signature binary, keys array<bigint>, row bigint").checkpoint()
+    prints = map_texts(texts.withColumn("row", F.xxhash64("text")), partial(_fingerprints, words=words),
+                       "n_shingles bigint, node bigint, signature binary, keys array<bigint>", keep=["doc_id", "row"]).checkpoint()
     nodes = prints.where("node is not null").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature"), F.first("keys").alias("keys")).checkpoint()
     posts = nodes.select(F.posexplode("keys").alias("at", "key"), "node")
@@ -202,38 +203,42 @@ def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         """Those of the pairs that link by their whole sets, which are made from the texts once more."""
-        ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "doc_id"), "node").checkpoint()
+        ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().checkpoint()
+        ends = join_measured(nodes.select("node", "doc_id"), ends, "node").checkpoint()
         sets = (join_measured(texts, ends.select("doc_id"), "doc_id", "left_semi").where("length(text) > 0")  # few ends: no text moves
                 .mapInPandas(partial(_sets, words=words), "node bigint, members binary")
-                .join(ends.select("node"), "node", "left_semi").dropDuplicates(["node"]).checkpoint())
+                .dropDuplicates(["node"]))
+        sets = join_measured(sets, ends.select("node"), "node", "left_semi").checkpoint()
         return _attach(pairs, sets, set="members").mapInPandas(partial(_confirm, percent=percent), "a bigint, b bigint").checkpoint()
 
-    met = posts.select("a", F.col("node").alias("b")).where("a <> b").distinct()
+    met = posts.select("a", F.col("node").alias("b")).where("a <> b").distinct().checkpoint()
     links = confirmed(_attach(met, nodes, mark="signature", size="n_shingles")
                       .mapInPandas(partial(_near, share=share), "a bigint, b bigint").checkpoint())
+    labels = connected_components(links)
     turns = [True] * PASSES + [False]
     while turns:
         best_only = turns.pop(0)  # for these one key a chunk does; the last pass takes all
-        labels = connected_components(links)
-        placed = (posts.where(F.col("at") % WIDTH == 0 if best_only else F.lit(True)).select("key", "node").join(labels, "node", "left")
+        placed = (join_measured(posts.where(F.col("at") % WIDTH == 0 if best_only else F.lit(True)).select("key", "node"), labels, "node", "left")
                   .withColumn("component", F.coalesce("component", "node")))
         sizes = placed.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
         open_keys = (sizes.groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("largest"),
                                               F.max("n").alias("most"), F.sum("n").alias("n"))
-                     .where("most < n"))  # all but the largest component's members are compared with everyone
-        rows = placed.join(open_keys, "key").join(nodes.select("node", "n_shingles", "signature"), "node")
+                     .where("most < n").checkpoint())  # all but the largest component's members are compared with everyone
+        rows = join_measured(placed, open_keys, "key").join(nodes.select("node", "n_shingles", "signature"), "node")
         dealt = spread(rows, "key", F.xxhash64("node"), F.col("n") - F.col("most"), F.col("n"),
                        F.col("component") != F.col("largest"), CELL)
         found = (dealt.select("key", "_i", "_j", "_side", "node", "component", "n_shingles", "signature")
                  .mapInPandas(partial(_likely, share=share, best_only=best_only), "a bigint, b bigint")
                  .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint())
         new = confirmed(found) if not found.isEmpty() else found
-        if new.isEmpty():
+        linked, met = new.count(), found.count()
+        if linked:
+            links = links.union(new)
+            labels = connected_components(links)
+        if 2 * linked < met:  # most of what is left is not similar enough
             turns = turns[-1:]
-        links = links.union(new)
 
-    labels = connected_components(links)
-    rows = (prints.select("doc_id", "n_shingles", "node", "row").join(labels, "node", "left")
+    rows = (join_measured(prints.select("doc_id", "n_shingles", "node", "row"), labels, "node", "left")
             .withColumn("group", F.coalesce("component", "node")))
     first = rows.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("first"))
     return (rows.join(first, "group", "left")
