@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from lakeforge.columns import col
 from lakeforge.functions import text
+from lakeforge.operators.joins import join_measured
+from lakeforge.session import checkpoint_root
 
 
 def row_count(df: DataFrame, where: Column | None = None) -> DataFrame:
@@ -59,11 +61,13 @@ def value_counts(df: DataFrame, column: str, normalize: bool = False, scale: int
 
 
 def attach_share(df: DataFrame, column: str, name: str, scale: int = 2) -> DataFrame:
-    """Each row gets its value's share of *all* rows (percent, rounded); a NULL value gets NULL."""
+    """Each row gets its value's share of *all* rows (percent, rounded); a NULL value gets NULL.  The shares
+    are counted and broadcast, so the rows of a frequent value stay where they are read."""
+    checkpoint_root(df.sparkSession)
     total = df.agg(F.count(F.lit(1))).scalar()
     freq = (df.where(col(column).isNotNull()).groupBy(col(column)).agg(F.count(F.lit(1)).alias("_cnt"))
-            .select(col(column), F.round(F.col("_cnt") * 100.0 / total, scale).alias(name)))
-    return df.join(freq, [column], "left")
+            .select(col(column), F.round(F.col("_cnt") * 100.0 / total, scale).alias(name)).checkpoint())
+    return join_measured(df, freq, [column], "left")
 
 
 def common_values(shares: DataFrame, value: str, share: str) -> DataFrame:

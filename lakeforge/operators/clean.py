@@ -50,8 +50,9 @@ def require_not_null(df: DataFrame, columns: Iterable[str]) -> DataFrame:
 
 
 def filter_array_overlap(df: DataFrame, column: str, wanted: Iterable[str]) -> DataFrame:
-    wanted = list(wanted)
-    return df.where(F.coalesce(F.arrays_overlap(col(column), F.array(*[F.lit(w) for w in wanted])), F.lit(False)))
+    """Rows whose list ``column`` shares an element with ``wanted``; none if there is nothing wanted."""
+    values = F.array(*[F.lit(w) for w in wanted]).cast(df.schema[column].dataType)
+    return df.where(F.coalesce(F.arrays_overlap(col(column), values), F.lit(False)))
 
 
 def blank_to_null(df: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:

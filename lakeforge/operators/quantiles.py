@@ -111,12 +111,15 @@ def grouped_with_quantiles(df: DataFrame, keys: Sequence[str], aggs: Sequence,
     mcond = F.lit(True)
     for g in gk:
         mcond = mcond & values[g].eqNullSafe(missed["_m" + g])
-    rescue = join_measured(values, missed, mcond, "left_semi")
-    exact = (rescue.groupBy(*gk) if gk else rescue.groupBy()).agg(
-        *[F.percentile(F.col("_vals")[mi], q).alias(f"_e{si}") for si, (_, mi, q) in enumerate(specs)])
-    picks = [F.coalesce(F.max(F.when(F.col("qi") == si, F.col("_q"))), F.max(f"_e{si}")).alias(name)
-             for si, (name, _, _) in enumerate(specs)]
-    long = found.unionByName(exact, allowMissingColumns=True)
+    picks = [F.max(F.when(F.col("qi") == si, F.col("_q"))) for si in range(len(specs))]
+    long = found
+    if not missed.isEmpty():
+        rescue = join_measured(values, missed, mcond, "left_semi")
+        exact = (rescue.groupBy(*gk) if gk else rescue.groupBy()).agg(
+            *[F.percentile(F.col("_vals")[mi], q).alias(f"_e{si}") for si, (_, mi, q) in enumerate(specs)])
+        long = found.unionByName(exact, allowMissingColumns=True)
+        picks = [F.coalesce(pick, F.max(f"_e{si}")) for si, pick in enumerate(picks)]
+    picks = [pick.alias(name) for pick, (name, _, _) in zip(picks, specs)]
     wide = long.groupBy(*gk).agg(*picks) if gk else long.agg(*picks)
 
     base = stats.select(*gk, *[a for a in stats.columns if a not in gk and not a.startswith("_b_")

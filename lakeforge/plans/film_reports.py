@@ -6,19 +6,24 @@ exact (:mod:`lakeforge.operators.quantiles`), computed without gathering a group
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeforge.functions.dates import age_years, band
+from lakeforge.functions.tags import residual_tags, split_tags
+from lakeforge.operators.clean import filter_array_overlap
 from lakeforge.operators.quantiles import exact_quantiles, grouped_with_quantiles
 from lakeforge.operators.ranking import top_k
 from lakeforge.operators.windows import distributed_lag
-from lakeforge.plans.films import FilmModel
+from lakeforge.plans.films import FOCUS_GENRES, FilmModel
 
 TOP_TITLES = 20
 # Budget bands in dollars: below 20M is low, 20M to 60M inclusive is mid, above is high.
 BUDGET_BANDS = [(None, 19_999_999, "low"), (20_000_000, 60_000_000, "mid")]
 FRANCHISE_GAP_YEARS = 4
+NICHE_GENRES = ("Sci-Fi", "History")
 PROFILE_MEASURES = ["budget", "revenue", "profit", "roi", "rating", "vote_average", "votes", "popularity",
                     "runtime_minutes"]
 
@@ -232,3 +237,28 @@ def franchise_timeline(spark: SparkSession, root: str) -> DataFrame:
         F.min("collection_name").alias("collection_name"), F.count(F.lit(1)).alias("films"),
         F.min("release_date").alias("first_release"), F.max("release_date").alias("last_release"),
         F.sum(F.col("revenue").cast("decimal(38,0)")).cast("decimal(38,0)").alias("total_revenue"))
+
+
+def language_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Films and exact median ROI and rating per original language and focus class."""
+    films = _model(spark, root).films.select("film_id", "original_language", "focus_class", "roi", "rating")
+    return grouped_with_quantiles(films, ["original_language", "focus_class"], [_films()],
+                                  {"median_roi": ("roi", 0.5), "median_rating": ("rating", 0.5)})
+
+
+def artist_career_span(spark: SparkSession, root: str) -> DataFrame:
+    """First and last release year and number of films of each artist in the model."""
+    m = _model(spark, root)
+    years = m.artist_pairs.join(m.films.select("film_id", "release_year"), "film_id")
+    return years.groupBy("artist_name").agg(F.min("release_year").alias("first_year"), F.max("release_year").alias("last_year"),
+                                            F.count(F.lit(1)).alias("films"))
+
+
+def niche_films(spark: SparkSession, root: str, genres: Sequence[str] = NICHE_GENRES) -> DataFrame:
+    """Crime films that also belong to any of ``genres``, with those they have in ascending order."""
+    crime = _model(spark, root, reused=False).films.where(F.col("focus_class").isin("crime", "crime&war")).withColumn(
+        "genre_list", residual_tags(split_tags("genres"), FOCUS_GENRES))
+    wanted = F.array(*[F.lit(g) for g in genres]).cast("array<string>")
+    return filter_array_overlap(crime, "genre_list", genres).select(
+        "film_id", "title", "release_year", F.array_sort(F.array_intersect(wanted, F.col("genre_list"))).alias("matched_genres"),
+        "popularity", "budget", "revenue", "roi")

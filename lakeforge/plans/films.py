@@ -327,8 +327,8 @@ class FilmModel:
 
     @cached_property
     def language_dim(self) -> DataFrame:
-        d = self.films.where(F.col("original_language").isNotNull()).select("original_language").distinct()
-        return surrogate_keys(d, ["original_language"], "language_key")
+        """Each original language of the films; films without one share a row."""
+        return surrogate_keys(self.films.select("original_language").distinct(), ["original_language"], "language_key")
 
     def _member_dim(self, pairs: DataFrame, name: str, key: str) -> DataFrame:
         return surrogate_keys(pairs.select(name).distinct(), [name], key)
@@ -360,8 +360,8 @@ class FilmModel:
             cond = t if cond is None else cond & t
         out = out.join(de, cond, "left")
         out = out.select(*[out[c] for c in ["film_key", *FACT_COLUMNS, "franchise_key"]], de["details_key"])
-        out = out.join(la, "original_language", "left")
-        return out.select("film_key", *FACT_COLUMNS, "franchise_key", "details_key", "language_key")
+        return out.join(la, out["original_language"].eqNullSafe(la["original_language"]), "left").drop(la["original_language"]).select(
+            "film_key", *FACT_COLUMNS, "franchise_key", "details_key", "language_key")
 
     def _bridge(self, pairs: DataFrame, dim: DataFrame, name: str, key: str) -> DataFrame:
         return pairs.join(dim, name, "inner").select("film_id", name, key)

@@ -236,3 +236,16 @@ GENRE_DECADE_MATRIX_SQL = MODEL_CTES + """SELECT genre, decade, count(DISTINCT f
 FRANCHISE_TIMELINE_SQL = MODEL_CTES + """SELECT collection_id, min(collection_name), count(*) AS films,
   min(release_date), max(release_date), sum(revenue)::DECIMAL(38,0) FROM films WHERE collection_id IS NOT NULL
 GROUP BY collection_id"""
+
+LANGUAGE_PERFORMANCE_SQL = MODEL_CTES + """SELECT original_language, focus_class, count(*) AS films,
+  median(roi) AS median_roi, median(rating)::DOUBLE AS median_rating FROM films GROUP BY original_language, focus_class"""
+
+ARTIST_CAREER_SPAN_SQL = MODEL_CTES + """SELECT artist_name, min(f.release_year) AS first_year, max(f.release_year) AS last_year,
+  count(DISTINCT film_id) AS films FROM films f JOIN (SELECT film_id, artist_name FROM tc WHERE artist_name IS NOT NULL) USING (film_id)
+GROUP BY artist_name"""
+
+NICHE_FILMS_SQL = MODEL_CTES + """SELECT film_id, any_value(title) AS title, any_value(release_year) AS release_year,
+  list(genre ORDER BY genre) AS matched_genres, any_value(popularity) AS popularity, any_value(budget) AS budget,
+  any_value(revenue) AS revenue, any_value(roi) AS roi
+FROM films JOIN genre_pairs USING (film_id)
+WHERE genre IN ('Sci-Fi', 'History') AND focus_class IN ('crime', 'crime&war') GROUP BY film_id"""

@@ -12,9 +12,11 @@ from lakeforge.columns import col
 from lakeforge.operators.clean import dedupe_names
 
 
-def csv_scan_typed(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",") -> DataFrame:
-    """CSV with a header read through a positional schema; unparsable cells become NULL."""
-    return spark.read.csv(path, schema=schema, sep=sep, header=True, mode="PERMISSIVE", encoding="UTF-8")
+def csv_scan_typed(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",", multiline: bool = False) -> DataFrame:
+    """CSV with a header read through a positional schema; unparsable cells become NULL.  A quote within a
+    quoted cell is doubled.  With ``multiline`` such cells may hold line breaks, and a file is read by one task."""
+    return spark.read.csv(path, schema=schema, sep=sep, header=True, mode="PERMISSIVE", encoding="UTF-8",
+                          escape='"', multiLine=multiline)
 
 
 def csv_scan_inferred(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
@@ -68,8 +70,8 @@ def text_scan(spark: SparkSession, path: str, name: str = "line") -> DataFrame:
 
 
 def file_lineage(df: DataFrame, patterns: Mapping[str, str] | None = None) -> DataFrame:
-    """Add the source path, the file stem and codes captured from the file name by regex group 1."""
-    out = df.select("*", F.col("_metadata.file_path").alias("source_path"),
+    """Add the source path, the file's name and its stem, and codes captured from the stem by regex group 1."""
+    out = df.select("*", F.col("_metadata.file_path").alias("source_path"), F.col("_metadata.file_name").alias("source_file"),
                     F.regexp_extract(F.col("_metadata.file_name"), r"^(.*?)(\.[^.]*)?$", 1).alias("source_stem"))
     for name, pattern in (patterns or {}).items():
         out = out.withColumn(name, F.nullif(F.regexp_extract("source_stem", pattern, 1), F.lit("")))

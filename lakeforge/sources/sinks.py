@@ -9,6 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeforge.columns import col
+from lakeforge.operators.joins import join_measured
+from lakeforge.session import checkpoint_root
+
+ROWS_PER_TASK = 500_000  # of one partition value
 
 
 def parquet_sink(df: DataFrame, path: str, by: Sequence[str] = ()) -> None:
@@ -23,17 +27,22 @@ def _dynamic(df: DataFrame, by: Sequence[str]):
     return df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by)
 
 
-def salted(df: DataFrame, by: Sequence[str], spread: int) -> DataFrame:
-    """Cluster rows by ``by`` plus a hash salt, so one partition value is written by up to
-    ``spread`` tasks (a hot value never lands in a single task) while other values stay compact."""
-    salt = F.pmod(F.xxhash64(*[col(c) for c in df.columns]), F.lit(spread))
-    return df.repartition(*[col(b) for b in by], salt)
+def salted(df: DataFrame, by: Sequence[str], rows: int = ROWS_PER_TASK) -> DataFrame:
+    """Cluster rows by ``by``, so that each partition value is written by as many tasks as its counted rows
+    need at ``rows`` a task: a hot value never lands in a single one, and small values stay compact."""
+    checkpoint_root(df.sparkSession)
+    value = F.xxhash64(*[col(b) for b in by])
+    hot = (df.groupBy(value.alias("_value")).agg(F.ceil(F.count(F.lit(1)) / rows).cast("int").alias("_tasks"))
+           .where("_tasks > 1").checkpoint())  # no more values than all rows fill tasks
+    salt = F.pmod(F.xxhash64(*[col(c) for c in df.columns]), F.coalesce("_tasks", F.lit(1)))
+    spread = join_measured(df.withColumn("_value", value), hot, "_value", "left").withColumn("_salt", salt)
+    return spread.repartition(*[col(b) for b in by], "_salt").select(*[col(c) for c in df.columns])
 
 
-def split_by_source_sink(df: DataFrame, path: str, column: str, spread: int = 8) -> None:
+def split_by_source_sink(df: DataFrame, path: str, column: str, rows: int = ROWS_PER_TASK) -> None:
     """One Parquet dataset per value of ``column`` in a single write; datasets of values absent
     from ``df`` stay in place."""
-    _dynamic(salted(df, [column], spread), [column]).parquet(path)
+    _dynamic(salted(df, [column], rows), [column]).parquet(path)
 
 
 def json_partitioned_sink(df: DataFrame, path: str, by: Sequence[str]) -> None:
@@ -41,16 +50,18 @@ def json_partitioned_sink(df: DataFrame, path: str, by: Sequence[str]) -> None:
     _dynamic(df, by).json(path)
 
 
-def json_batched_sink(df: DataFrame, path: str, by: Sequence[str], size: int = 100, spread: int = 8) -> None:
+def json_batched_sink(df: DataFrame, path: str, by: Sequence[str], size: int = 100, rows: int = ROWS_PER_TASK) -> None:
     """Replace an export of JSON lines partitioned by ``by``, with at most ``size`` records per file."""
-    (salted(df, by, spread).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*by)
+    (salted(df, by, rows).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*by)
      .option("maxRecordsPerFile", size).json(path))
 
 
 def csv_sink(df: DataFrame, path: str, sep: str = ",", single: bool = False) -> None:
-    """Delimited export with a header; ``single`` writes one part file (only for small results)."""
+    """Delimited export with a header, cells as they are and quotes doubled; ``single`` writes one part file
+    (only for small results)."""
     out = df.coalesce(1) if single else df
-    out.write.mode("overwrite").option("header", True).option("sep", sep).csv(path)
+    out.write.mode("overwrite").option("header", True).option("sep", sep).option("escape", '"').option(
+        "ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
 
 
 def text_report_sink(df: DataFrame, line: str, path: str, order: Sequence = ()) -> None:

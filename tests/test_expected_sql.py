@@ -8,10 +8,14 @@ import pytest
 
 from tests.oracle import compare
 from lakeforge.plans import (accidents, accidents_sql, apps, apps_sql, books, books_sql, box_office, box_office_sql,
-                             extraction, extraction_sql, film_reports, films, films_sql, names, names_sql, snapshots,
-                             snapshots_sql, store, store_sql)
+                             extraction, extraction_sql, film_reports, films, films_sql, names, names_sql, rentals,
+                             rentals_sql, snapshots, snapshots_sql, store, store_sql)
 
 CASES = [
+    (rentals.rental_star, rentals_sql.RENTAL_STAR_SQL),
+    (film_reports.language_performance, films_sql.LANGUAGE_PERFORMANCE_SQL),
+    (film_reports.artist_career_span, films_sql.ARTIST_CAREER_SPAN_SQL),
+    (film_reports.niche_films, films_sql.NICHE_FILMS_SQL),
     (film_reports.genre_decade_matrix, films_sql.GENRE_DECADE_MATRIX_SQL),
     (film_reports.franchise_timeline, films_sql.FRANCHISE_TIMELINE_SQL),
     (extraction.listing_coverage, extraction_sql.LISTING_COVERAGE_SQL),
