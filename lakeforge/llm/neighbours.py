@@ -111,7 +111,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     dealt = (asked.select(F.lit(True).alias("query"), "vec_id", F.lit(None).cast(nodes.schema["ids"].dataType).alias("ids"), "embedding",
                           F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(across)).alias("i"),
                           F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(down - 1).cast("bigint"))).alias("j"))
-             .unionByName(nodes.select(F.lit(False).alias("query"), F.lit(None).cast(asked.schema["vec_id"].dataType).alias("vec_id"), "ids", "embedding",
+             .unionByName(nodes.select(F.lit(False).alias("query"), F.lit(0).cast(asked.schema["vec_id"].dataType).alias("vec_id"), "ids", "embedding",
                                        F.pmod("node", F.lit(down)).alias("j"),
                                        F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(across - 1).cast("bigint"))).alias("i"))))
     found = dealt.groupBy("i", "j").applyInPandas(search, "query_id bigint, vec_id bigint, score double")

@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-LARGEST = 3.0e38
+LARGEST = 1.0e150  # larger components have no square; no single-precision value is left out
 
 
 def usable(vectors: DataFrame) -> DataFrame:

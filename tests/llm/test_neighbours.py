@@ -57,3 +57,11 @@ def test_ties_unusable_vectors_and_few_candidates(spark):
 def test_no_vectors(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert nearest(empty, empty).count() == 0
+
+
+def test_ids_and_components_of_any_size(spark):
+    first = 1 << 60
+    rows = [(first + i, [1.0 + i, 3.2e38]) for i in range(3)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = nearest(table, table, k=2).collect()
+    assert {(r.query_id, r.vec_id) for r in found} == {(a, b) for a, _ in rows for b, _ in rows if a != b}
