@@ -35,9 +35,7 @@ K1, B = 1.2, 0.75  # of BM25
 
 def _terms(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The different ids of a document and how often each occurs."""
-    times = np.bincount(ids)
-    found = np.flatnonzero(times)
-    return found, times[found]
+    return np.unique(ids, return_counts=True)
 
 
 def tokenized(docs: DataFrame, tokenizer: str) -> DataFrame:
