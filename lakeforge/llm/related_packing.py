@@ -6,8 +6,8 @@ size.  In a shard a sequence starts with a seed document; its unused neighbours
 the sequence is full.  What is left of a document that is cut there seeds the next one, so that only the last
 sequence of a shard has room to spare.
 
-Documents are tokenised once.  Their ids travel compressed, and how many documents hold each token is
-counted over the whole table.
+Documents are tokenised once.  Their ids travel in two bytes each where they fit, and how many documents
+hold each token is counted on the way, over the whole table.
 """
 
 from __future__ import annotations
@@ -18,7 +18,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +27,7 @@ from lakeforge.llm.token_ids import ID, token_ids
 from lakeforge.session import checkpoint_root
 
 END_ID = 0  # closes each document
+SHORT = np.dtype("<u2")  # of ids that fit
 SHARD = 1 << 21  # tokens
 ASKED = 24  # most telling tokens of a seed that search for its neighbours
 K1, B = 1.2, 0.75  # of BM25
@@ -39,22 +39,24 @@ def _terms(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def tokenized(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """doc_id, tokens, ids (compressed), subject and terms of each document.
+    """doc_id, tokens, ids, subject and held of each document.
 
     The subject is the token that tells most about the document.  Byte-pair vocabularies number tokens
-    by falling frequency, so the id itself says how rare a token is.
+    by falling frequency, so the id itself says how rare a token is.  ``held`` says of some documents
+    together which tokens they hold and how many of them hold each; it is on one row, NULL on the others.
     """
     def answer(texts: list[str | None]) -> tuple[range, list]:
-        encoder, packer = token_ids(tokenizer), zstandard.ZstdCompressor(level=1)
-        rows = []
+        encoder, rows, terms = token_ids(tokenizer), [], []
         for text in texts:
             ids = np.append(encoder.encode(text or ""), ID.type(END_ID))
             found, times = _terms(ids)
+            terms.append(found)
             subject = found[np.argmax(times / (times + K1) * np.log1p(found))]
-            rows.append((len(ids), packer.compress(ids.tobytes()), int(subject)))
-        return range(len(rows)), list(zip(*rows))
+            rows.append((len(ids), (ids.astype(SHORT) if found[-1] <= np.iinfo(SHORT).max else ids).tobytes(), int(subject)))
+        held = np.stack(_terms(np.concatenate(terms))).astype(ID).tobytes()
+        return range(len(rows)), [*zip(*rows), [held, *[None] * (len(rows) - 1)]]
 
-    return map_texts(docs, answer, "tokens bigint, ids binary, subject int")
+    return map_texts(docs, answer, "tokens bigint, ids binary, subject int, held binary")
 
 
 def document_counts(tokens: DataFrame) -> np.ndarray:
@@ -62,22 +64,22 @@ def document_counts(tokens: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for ids in batch["ids"]:
-                found = _terms(_ids(ids.as_py()))[0]
+            for held in batch["held"]:
+                found, times = np.frombuffer(held.as_py(), ID).reshape(2, -1)
                 if found[-1] >= len(total):
                     total = np.concatenate([total, np.zeros(found[-1] + 1 - len(total), np.int64)])
-                total[found] += 1
+                total[found] += times
         held = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(total[held])], names=["id", "n"])
 
-    rows = tokens.select("ids").mapInArrow(count, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
+    rows = tokens.where("held is not null").select("held").mapInArrow(count, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
     out = np.zeros(int(rows["id"].max()) + 1 if len(rows) else 0, np.int64)
     out[rows["id"]] = rows["n"]
     return out
 
 
-def _ids(packed: bytes) -> np.ndarray:
-    return np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), ID)
+def _ids(stored: bytes, tokens: int) -> np.ndarray:
+    return np.frombuffer(stored, SHORT if len(stored) == tokens * SHORT.itemsize else ID)
 
 
 class Index:
@@ -160,10 +162,10 @@ def pack_related(docs: DataFrame, tokenizer: str | None = None, length: int = 10
 
     def pack_shard(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("order", "ascending"), ("doc_id", "ascending")])
-        own = [_ids(i.as_py()) for i in rows["ids"]]
+        own = [_ids(i.as_py(), n.as_py()) for i, n in zip(rows["ids"], rows["tokens"])]
         pieces = list(fill(own, Index(own, rarity, total / count), length))
         of, start, size, sequence, offset = (np.array(c, np.int64) for c in zip(*pieces))
-        parts = [own[d][a:a + n] for d, a, n, _, _ in pieces]
+        parts = [own[d][a:a + n].astype(ID) for d, a, n, _, _ in pieces]
         made = {"doc_id": rows["doc_id"].take(pa.array(of)), "start": start, "length": size,
                 "ids_crc32": pa.array([zlib.crc32(p.tobytes()) for p in parts], pa.int64()),
                 "doc_tokens": rows["tokens"].take(pa.array(of)), "sequence_id": (rows["shard"][0].as_py() << 32) + sequence, "offset": offset}

@@ -18,7 +18,10 @@ import regex
 import tiktoken
 
 ID = np.dtype("<u4")
-BYTE_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"  # of byte-level vocabularies
+# Of byte-level vocabularies.  In a run of white space before a word the last character goes with the word;
+# runs are cut there first, since looking ahead at every match takes longer.
+RUNS = re.compile(r"(\s+)(?=\s\S)")
+BYTE_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"
 WORD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"  # of those with word ends
 WORD_STEPS = ["NFC", "Replace", "Lowercase"]
 WORD_END = "\0"  # stands for the word-end mark
@@ -71,8 +74,8 @@ class TokenIds:
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, ID)
         if self.words:
             found = self.words.findall(unicodedata.normalize("NFC", text).lower())
-            text = WORD_END.join([*found, ""])
-        return np.array(self.fast.encode_ordinary(text), ID)
+            return np.array(self.fast.encode_ordinary(WORD_END.join([*found, ""])), ID)
+        return np.concatenate([np.array(self.fast.encode_ordinary(part), ID) for part in RUNS.split(text)])
 
 
 @lru_cache(maxsize=4)
