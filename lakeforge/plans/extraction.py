@@ -167,3 +167,27 @@ def listing_coverage(spark: SparkSession, root: str) -> DataFrame:
     per = lookup.groupBy("genre_code", "period_start").agg(
         F.count(F.lit(1)).alias("listed"), F.count_if("has_details").alias("with_details"))
     return per.withColumn("coverage_pct", F.round(F.col("with_details") * 100.0 / F.col("listed"), 2))
+
+
+def pages_to_fetch(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
+    """Search pages without a good answer: those a slice reports or requested, up to ``max_pages``, less
+    those that some request got with a result list.
+
+    A slice's page numbers are sets of at most ``max_pages`` elements, so one aggregation is enough.
+    """
+    results = F.from_json("payload", "results array<string>").results
+    asked = F.when(F.col("page") <= max_pages, F.col("page"))
+    slices = pages.groupBy(*SLICE).agg(
+        F.least(F.max("total_pages"), F.lit(max_pages)).alias("total"), F.collect_set(asked).alias("asked"),
+        F.collect_set(F.when((F.col("status") == 200) & results.isNotNull(), asked)).alias("good"))
+    reported = F.when(F.col("total") >= 1, F.sequence(F.lit(1), F.col("total"))).otherwise(F.array().cast("array<int>"))
+    return slices.select(*SLICE, F.explode(F.array_except(F.array_union(reported, F.col("asked")), F.col("good"))).alias("page"))
+
+
+def extraction_retry_plan(spark: SparkSession, root: str) -> DataFrame:
+    """What the next extraction run has to fetch: search pages, and listed films without details."""
+    pages = pages_to_fetch(table(spark, root, "listing_pages"))
+    films = detail_lookup(spark, root).where("not has_details")
+    none = F.lit(None)
+    return pages.select(F.lit("page").alias("kind"), *SLICE, "page", none.cast("bigint").alias("id_tmdb")).union(
+        films.select(F.lit("film"), none.cast("bigint"), "genre_code", "period_start", none.cast("int"), "id_tmdb"))

@@ -57,3 +57,13 @@ l AS (SELECT genre_code, id_tmdb, min(period_start) AS period_start FROM listed
 d AS (SELECT DISTINCT id_tmdb FROM film_details)
 SELECT genre_code, period_start, count(*) AS listed, count(d.id_tmdb) AS with_details,
   round(100.0 * count(d.id_tmdb) / count(*), 2) AS coverage_pct FROM l LEFT JOIN d USING (id_tmdb) GROUP BY ALL"""
+
+EXTRACTION_RETRY_PLAN_SQL = "WITH " + LISTING_ITEMS_CTE + """,
+top AS (SELECT run_id, genre_code, period_start, max(total_pages) AS total FROM listing_pages GROUP BY ALL),
+due AS (SELECT run_id, genre_code, period_start, unnest(range(1, least(total, 500) + 1))::INTEGER AS page FROM top
+  UNION SELECT run_id, genre_code, period_start, page FROM listing_pages WHERE page <= 500),
+good AS (SELECT run_id, genre_code, period_start, page FROM listing_pages WHERE status = 200
+  AND CASE WHEN json_valid(payload) THEN json_type(payload, '$.results') = 'ARRAY' END)
+SELECT 'page' AS kind, *, NULL::BIGINT AS id_tmdb FROM (SELECT * FROM due EXCEPT SELECT * FROM good)
+UNION ALL SELECT DISTINCT 'film', NULL, genre_code, min(period_start), NULL, id_tmdb FROM listed
+WHERE id_tmdb IS NULL OR id_tmdb NOT IN (SELECT id_tmdb FROM film_details WHERE id_tmdb IS NOT NULL) GROUP BY genre_code, id_tmdb"""

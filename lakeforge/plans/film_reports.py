@@ -16,8 +16,11 @@ from lakeforge.functions.tags import residual_tags, split_tags
 from lakeforge.operators.clean import filter_array_overlap
 from lakeforge.operators.quantiles import exact_quantiles, grouped_with_quantiles
 from lakeforge.operators.ranking import top_k
+from lakeforge.operators.sets import union_by_name
 from lakeforge.operators.windows import distributed_lag
 from lakeforge.plans.films import FOCUS_GENRES, FilmModel
+from lakeforge.session import scratch_path
+from lakeforge.sources import sinks
 
 TOP_TITLES = 20
 # Budget bands in dollars: below 20M is low, 20M to 60M inclusive is mid, above is high.
@@ -76,14 +79,17 @@ def profitable_top_titles(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- medians by group
 
-def roi_by_genre(spark: SparkSession, root: str) -> DataFrame:
-    m = _model(spark, root)
+def roi_by_genre_of(m: FilmModel) -> DataFrame:
     df = m.with_members("genre", ["film_id", "budget", "profit", "roi"])
     return grouped_with_quantiles(df, ["genre"], [_films()],
                                   {"median_budget": ("budget", 0.5), "median_profit": ("profit", 0.5),
                                    "median_roi": ("roi", 0.5)})
 
 
+def roi_by_genre(spark: SparkSession, root: str) -> DataFrame:
+    return roi_by_genre_of(_model(spark, root))
+
+
 def genre_pair_frame(m: FilmModel) -> DataFrame:
     return m.with_members("genre", ["film_id", "focus_class", "revenue", "rating", "vote_average", "votes",
                                     "popularity"])
@@ -108,31 +114,43 @@ def approx_revenue_by_genre_pair(spark: SparkSession, root: str, accuracy: int =
         F.percentile_approx(F.col("revenue").cast("double"), 0.5, accuracy).alias("approx_median_revenue"))
 
 
-def reception_by_genre(spark: SparkSession, root: str) -> DataFrame:
-    df = genre_pair_frame(_model(spark, root))
+def reception_by_genre_of(m: FilmModel) -> DataFrame:
+    df = genre_pair_frame(m)
     return grouped_with_quantiles(df, ["focus_class", "genre"], [_films()],
                                   {"median_rating": ("rating", 0.5), "median_vote_average": ("vote_average", 0.5),
                                    "median_votes": ("votes", 0.5), "median_popularity": ("popularity", 0.5)})
 
 
-def roi_by_budget_band(spark: SparkSession, root: str) -> DataFrame:
-    films = _model(spark, root).films
+def reception_by_genre(spark: SparkSession, root: str) -> DataFrame:
+    return reception_by_genre_of(_model(spark, root))
+
+
+def roi_by_budget_band_of(m: FilmModel) -> DataFrame:
+    films = m.films
     df = films.select(band("budget", BUDGET_BANDS, "high").alias("band"), "roi")
     return grouped_with_quantiles(df, ["band"], [F.count(F.lit(1)).alias("films")],
                                   {"median_roi": ("roi", 0.5)})
 
 
-def franchise_vs_standalone(spark: SparkSession, root: str) -> DataFrame:
-    films = _model(spark, root).films
+def roi_by_budget_band(spark: SparkSession, root: str) -> DataFrame:
+    return roi_by_budget_band_of(_model(spark, root))
+
+
+def franchise_vs_standalone_of(m: FilmModel) -> DataFrame:
+    films = m.films
     df = films.select(F.col("collection_id").isNotNull().alias("in_franchise"), "revenue", "profit", "roi")
     return grouped_with_quantiles(df, ["in_franchise"], [F.count(F.lit(1)).alias("films")],
                                   {"median_revenue": ("revenue", 0.5), "median_profit": ("profit", 0.5),
                                    "median_roi": ("roi", 0.5)})
 
 
-def franchise_release_gaps(spark: SparkSession, root: str) -> DataFrame:
+def franchise_vs_standalone(spark: SparkSession, root: str) -> DataFrame:
+    return franchise_vs_standalone_of(_model(spark, root))
+
+
+def franchise_release_gaps_of(m: FilmModel) -> DataFrame:
     """Each franchise film after the first, by whole years (days / 365) since the previous one."""
-    films = _model(spark, root).films.where(F.col("collection_id").isNotNull() & F.col("release_date").isNotNull())
+    films = m.films.where(F.col("collection_id").isNotNull() & F.col("release_date").isNotNull())
     gaps = distributed_lag(films.select("collection_id", "film_id", "roi", "rating", "release_date"),
                            ["collection_id"], ["release_date", "film_id"], "release_date", "_prev")
     gaps = gaps.where(F.col("_prev").isNotNull())
@@ -142,33 +160,48 @@ def franchise_release_gaps(spark: SparkSession, root: str) -> DataFrame:
                                   {"median_roi": ("roi", 0.5), "median_rating": ("rating", 0.5)})
 
 
-def country_performance(spark: SparkSession, root: str) -> DataFrame:
-    m = _model(spark, root)
+def franchise_release_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return franchise_release_gaps_of(_model(spark, root))
+
+
+def country_performance_of(m: FilmModel) -> DataFrame:
     df = m.with_members("country_name", ["film_id", "focus_class", "roi", "revenue", "rating"])
     return grouped_with_quantiles(df, ["country_name", "focus_class"], [_films()],
                                   {"median_roi": ("roi", 0.5), "median_revenue": ("revenue", 0.5),
                                    "median_rating": ("rating", 0.5)})
 
 
+def country_performance(spark: SparkSession, root: str) -> DataFrame:
+    return country_performance_of(_model(spark, root))
+
+
 # ---------------------------------------------------------------- other analyses
 
-def popularity_rating_correlation(spark: SparkSession, root: str) -> DataFrame:
+def popularity_rating_correlation_of(m: FilmModel) -> DataFrame:
     """Pearson r as covariance over the product of deviations; NULL for constant or single-row groups."""
-    films = _model(spark, root, reused=False).films.where(F.col("popularity").isNotNull() & F.col("rating").isNotNull())
+    films = m.films.where(F.col("popularity").isNotNull() & F.col("rating").isNotNull())
     return films.groupBy("focus_class").agg(
         F.count(F.lit(1)).alias("films"),
         F.try_divide(F.covar_samp("popularity", "rating"),
                      F.stddev_samp("popularity") * F.stddev_samp("rating")).alias("correlation"))
 
 
-def period_trends(spark: SparkSession, root: str) -> DataFrame:
-    films = _model(spark, root, reused=False).films
+def popularity_rating_correlation(spark: SparkSession, root: str) -> DataFrame:
+    return popularity_rating_correlation_of(_model(spark, root, reused=False))
+
+
+def period_trends_of(m: FilmModel) -> DataFrame:
+    films = m.films
     per = films.groupBy("decade").agg(F.count(F.lit(1)).alias("films"), F.avg("budget").alias("mean_budget"),
                                       F.avg("revenue").alias("mean_revenue"), F.avg("profit").alias("mean_profit"))
     w = Window.orderBy(F.col("mean_profit").desc())  # one row per decade
     return per.withColumn("profit_rank", F.rank().over(w).cast("int"))
 
 
+def period_trends(spark: SparkSession, root: str) -> DataFrame:
+    return period_trends_of(_model(spark, root, reused=False))
+
+
 def fact_profile(spark: SparkSession, root: str) -> DataFrame:
     """Count, NULLs, mean, sample deviation, extremes and quartiles of each numeric fact measure."""
     films = _model(spark, root).films
@@ -262,3 +295,79 @@ def niche_films(spark: SparkSession, root: str, genres: Sequence[str] = NICHE_GE
     return filter_array_overlap(crime, "genre_list", genres).select(
         "film_id", "title", "release_year", F.array_sort(F.array_intersect(wanted, F.col("genre_list"))).alias("matched_genres"),
         "popularity", "budget", "revenue", "roi")
+
+
+# ---------------------------------------------------------------- similar titles
+
+SIMILAR = 5
+
+
+def most_alike(m: FilmModel, k: int = SIMILAR) -> DataFrame:
+    """For each film the ``k`` others with most associated genres in common, then most votes.
+
+    Films with the same genres have the same candidates, so genre sets are compared instead of films:
+    their number depends on the genres there are, not on the films.  Of each set only the ``k + 1`` films
+    with most votes can be among anyone's first ``k``; the one more stands in for the film itself.
+    """
+    films = m.genre_pairs.groupBy("film_id").agg(F.array_sort(F.collect_set("genre")).alias("genres")).join(
+        m.films.select("film_id", "votes"), "film_id").checkpoint()
+    order = [F.desc("votes"), F.col("candidate")]
+    best = (films.select("genres", "votes", F.col("film_id").alias("candidate"))
+            .withColumn("place", F.row_number().over(Window.partitionBy("genres").orderBy(*order))).where(F.col("place") <= k + 1).drop("place"))
+    sets = films.select("genres").distinct().withColumn("genre", F.explode("genres"))
+    alike = sets.join(sets.select(F.col("genres").alias("others"), "genre"), "genre").groupBy("genres", "others").agg(
+        F.count(F.lit(1)).cast("int").alias("shared_genres"))
+    near = Window.partitionBy("genres").orderBy(F.desc("shared_genres"), *order)
+    listed = (alike.join(best.withColumnRenamed("genres", "others"), "others").withColumn("place", F.row_number().over(near))
+              .where(F.col("place") <= k + 1).groupBy("genres")
+              .agg(F.array_sort(F.collect_list(F.struct("place", "candidate", "shared_genres"))).alias("listed")))
+    others = F.slice(F.filter("listed", lambda x: x.candidate != F.col("film_id")), 1, k)
+    return (films.join(listed, "genres").select("film_id", F.posexplode(others).alias("at", "found"))
+            .select("film_id", (F.col("at") + 1).cast("int").alias("position"), F.col("found.candidate").alias("similar_film_id"),
+                    "found.shared_genres"))
+
+
+def similar_titles(spark: SparkSession, root: str) -> DataFrame:
+    """Five similar films for every film of the model."""
+    return most_alike(_model(spark, root))
+
+
+# ---------------------------------------------------------------- executive report
+
+# Each question of the report with the columns that name its groups.
+QUESTIONS = {
+    "roi_by_genre": (roi_by_genre_of, ["genre"]),
+    "revenue_by_genre_pair": (revenue_by_genre_pair_of, ["focus_class", "genre"]),
+    "roi_by_budget_band": (roi_by_budget_band_of, ["band"]),
+    "popularity_rating_correlation": (popularity_rating_correlation_of, ["focus_class"]),
+    "reception_by_genre": (reception_by_genre_of, ["focus_class", "genre"]),
+    "franchise_vs_standalone": (franchise_vs_standalone_of, ["in_franchise"]),
+    "franchise_release_gaps": (franchise_release_gaps_of, ["gap_band"]),
+    "period_trends": (period_trends_of, ["decade"]),
+    "country_performance": (country_performance_of, ["country_name", "focus_class"]),
+}
+
+
+def answers(m: FilmModel) -> DataFrame:
+    """All questions in one long table: question, group_1, group_2, measure, value."""
+    parts = []
+    for question, (ask, keys) in QUESTIONS.items():
+        found = ask(m)
+        measures = [c for c in found.columns if c not in keys]
+        groups = [F.col(c).cast("string") for c in keys] + [F.lit(None).cast("string")]
+        wide = found.select(F.lit(question).alias("question"), groups[0].alias("group_1"), groups[1].alias("group_2"),
+                            *[F.col(c).cast("double").alias(c) for c in measures])
+        parts.append(wide.unpivot(["question", "group_1", "group_2"], measures, "measure", "value"))
+    return union_by_name(parts)
+
+
+def write_report(m: FilmModel, path: str) -> None:
+    """Replace the report table at ``path``.  All answers describe the one model ``m``, built once."""
+    sinks.parquet_sink(answers(m), path)
+
+
+def executive_report(spark: SparkSession, root: str) -> DataFrame:
+    """Every question of the executive film report, written as one table for a dashboard."""
+    path = scratch_path(spark, "executive-report")
+    write_report(_model(spark, root), path)
+    return spark.read.parquet(path)

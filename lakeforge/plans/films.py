@@ -15,6 +15,7 @@ Scale notes:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -110,8 +111,9 @@ def genre_of_file(source_file: str = "source_file"):
     return F.try_element_at(m, code.try_cast("bigint").cast("string"))
 
 
-def clean_details(raw: DataFrame) -> DataFrame:
-    """Trusted details: one row per landed record (no deduplication), nested lists kept."""
+def clean_details(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Trusted details: one row per landed record (no deduplication), nested lists kept.  ``keep`` names
+    raw columns to carry along as they are."""
     out = {}
     string_cols = [f.name for f in DETAILS_RAW_SCHEMA.fields if isinstance(f.dataType, T.StringType)]
     for c in string_cols:
@@ -125,7 +127,7 @@ def clean_details(raw: DataFrame) -> DataFrame:
     out["collection_id"] = F.col("belongs_to_collection.id")
     out["collection_name"] = F.col("belongs_to_collection.name")
     out["genre"] = genre_of_file("source_file")
-    return raw.select(*[(out[c] if c in out else F.col(c)).alias(c) for c in TRUSTED_DETAIL_COLUMNS])
+    return raw.select(*[(out[c] if c in out else F.col(c)).alias(c) for c in TRUSTED_DETAIL_COLUMNS], *keep)
 
 
 def write_trusted(df: DataFrame, path: str, partition_by=()) -> None:
@@ -446,6 +448,43 @@ def model_count_gate(spark: SparkSession, root: str, expected_rows: int = DEFAUL
     return count_gate(trusted_credits(spark, root), trusted_details(spark, root), expected_rows, expected_films)
 
 
+def missing_films(raw_credits: DataFrame, credits: DataFrame, details: DataFrame) -> DataFrame:
+    """Every film that the model lacks, with all reasons: film_id, id_tmdb, reasons.
+
+    Raw credits, Trusted credits and details each say what they know of a film, and one aggregation
+    brings it together, combined before the shuffle.  Films whose details name no imdb_id have no film_id.
+    """
+    facts = ["credited", "in_genre", "detailed", "rating", "votes", "release_year", "budget", "revenue"]
+
+    def known(film_id: str, id_tmdb=F.lit(None), **found) -> list:
+        return [F.col(film_id).alias("film_id"), id_tmdb.cast("bigint").alias("id_tmdb"), *[found.get(f, F.lit(False)).alias(f) for f in facts]]
+
+    money = {c: F.col(c).isNotNull() for c in ("budget", "revenue")}
+    unnamed = details.where("id_tmdb is not null").groupBy("id_tmdb").agg(
+        F.max("imdb_id").alias("imdb_id"), *[F.max(found).alias(c) for c, found in money.items()]).where("imdb_id is null")
+    named = (raw_credits.where("film_id <> ''").select(*known("film_id", credited=F.lit(True)))
+             .union(credits.where("film_id is not null").select(*known("film_id", in_genre=F.lit(True), **{
+                 c: F.col(c).isNotNull() for c in ("rating", "votes", "release_year")})))
+             .union(details.where("imdb_id is not null").select(*known("imdb_id", F.col("id_tmdb"), detailed=F.lit(True), **money)))
+             .groupBy("film_id").agg(F.min("id_tmdb").alias("id_tmdb"), *[F.max(f).alias(f) for f in facts]))
+    films = named.union(unnamed.select(*known("imdb_id", F.col("id_tmdb"), detailed=F.lit(True), **{c: F.col(c) for c in money})))
+    reasons = {
+        "no_imdb_id": F.col("film_id").isNull(),
+        "no_credits": ~F.col("credited"),
+        "other_genre": F.col("credited") & ~F.col("in_genre"),
+        "no_details": ~F.col("detailed"),
+        **{f"no_{c}": F.col("in_genre") & ~F.col(c) for c in ("rating", "votes", "release_year")},
+        **{f"no_{c}": F.col("detailed") & ~F.col(c) for c in money},
+    }
+    listed = F.array_compact(F.array(*[F.when(holds, F.lit(name)) for name, holds in reasons.items()]))
+    return films.select("film_id", "id_tmdb", listed.alias("reasons")).where(F.size("reasons") > 0)
+
+
+def model_exclusions(spark: SparkSession, root: str) -> DataFrame:
+    """Why each film outside the model is missing from it."""
+    return missing_films(read_raw_credits(spark, f"{root}/film_credits.parquet"), trusted_credits(spark, root), trusted_details(spark, root))
+
+
 class CountGateFailed(RuntimeError):
     pass
 

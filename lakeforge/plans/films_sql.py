@@ -99,6 +99,8 @@ GALAXY_FACT_SQL = MODEL_CTES + """SELECT row_number() OVER (ORDER BY film_id) AS
   focus_class, budget, revenue, profit, roi, decade, profit_per_minute, votes_per_minute, collection_id,
   collection_name, original_language FROM films"""
 
+FILM_FACT_SQL = "SELECT * EXCLUDE (film_key) FROM (" + GALAXY_FACT_SQL + ")"
+
 ARTIST_DIMENSION_SQL = "WITH " + TRUSTED_CREDITS_CTE + """,
 a AS (SELECT artist_name,
   coalesce(string_agg(DISTINCT artist_gender, '|' ORDER BY artist_gender), '') AS genders,
@@ -249,3 +251,44 @@ NICHE_FILMS_SQL = MODEL_CTES + """SELECT film_id, any_value(title) AS title, any
   any_value(revenue) AS revenue, any_value(roi) AS roi
 FROM films JOIN genre_pairs USING (film_id)
 WHERE genre IN ('Sci-Fi', 'History') AND focus_class IN ('crime', 'crime&war') GROUP BY film_id"""
+
+SIMILAR_TITLES_SQL = MODEL_CTES + """, s AS (SELECT a.film_id, b.film_id AS similar_film_id, count(*)::INTEGER AS shared_genres
+  FROM genre_pairs a JOIN genre_pairs b ON a.genre = b.genre AND a.film_id <> b.film_id GROUP BY ALL),
+r AS (SELECT s.film_id, row_number() OVER (PARTITION BY s.film_id ORDER BY shared_genres DESC, votes DESC, similar_film_id)::INTEGER
+  AS position, similar_film_id, shared_genres FROM s JOIN films f ON f.film_id = similar_film_id)
+SELECT * FROM r WHERE position <= 5"""
+
+_REPORT_PARTS = [
+    ("roi_by_genre", ROI_BY_GENRE_SQL, ["genre"]),
+    ("revenue_by_genre_pair", REVENUE_BY_GENRE_PAIR_SQL, ["focus_class", "genre"]),
+    ("roi_by_budget_band", ROI_BY_BUDGET_BAND_SQL, ["band"]),
+    ("popularity_rating_correlation", POPULARITY_RATING_CORRELATION_SQL, ["focus_class"]),
+    ("reception_by_genre", RECEPTION_BY_GENRE_SQL, ["focus_class", "genre"]),
+    ("franchise_vs_standalone", FRANCHISE_VS_STANDALONE_SQL, ["in_franchise"]),
+    ("franchise_release_gaps", FRANCHISE_RELEASE_GAPS_SQL, ["gap_band"]),
+    ("period_trends", PERIOD_TRENDS_SQL, ["decade"]),
+    ("country_performance", COUNTRY_PERFORMANCE_SQL, ["country_name", "focus_class"]),
+]
+EXECUTIVE_REPORT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS question, {keys[0]}::VARCHAR AS group_1, {keys[1] if len(keys) > 1 else 'NULL'}::VARCHAR AS group_2, "
+    f"measure, value FROM (SELECT {', '.join(keys)}, COLUMNS(* EXCLUDE ({', '.join(keys)}))::DOUBLE FROM ({sql})) "
+    f"UNPIVOT INCLUDE NULLS (value FOR measure IN (COLUMNS(* EXCLUDE ({', '.join(keys)}))))"
+    for name, sql, keys in _REPORT_PARTS)
+
+MODEL_EXCLUSIONS_SQL = MODEL_CTES + """,
+ids AS (SELECT film_id FROM film_credits WHERE film_id <> '' UNION SELECT imdb_id FROM td WHERE imdb_id IS NOT NULL),
+c AS (SELECT film_id, bool_or(rating IS NOT NULL) AS rating, bool_or(votes IS NOT NULL) AS votes,
+  bool_or(release_year IS NOT NULL) AS release_year FROM tc GROUP BY film_id),
+d AS (SELECT imdb_id AS film_id, min(id_tmdb) AS id_tmdb, count(budget) AS budgets, count(revenue) AS revenues FROM td
+  WHERE imdb_id IS NOT NULL GROUP BY imdb_id),
+n AS (SELECT id_tmdb, count(budget) AS budgets, count(revenue) AS revenues FROM td WHERE id_tmdb IS NOT NULL
+  GROUP BY id_tmdb HAVING count(imdb_id) = 0)
+SELECT i.film_id, d.id_tmdb, list_filter([
+  CASE WHEN i.film_id NOT IN (SELECT film_id FROM film_credits WHERE film_id IS NOT NULL) THEN 'no_credits'
+       WHEN c.film_id IS NULL THEN 'other_genre' END,
+  CASE WHEN d.film_id IS NULL THEN 'no_details' END, CASE WHEN NOT c.rating THEN 'no_rating' END,
+  CASE WHEN NOT c.votes THEN 'no_votes' END, CASE WHEN NOT c.release_year THEN 'no_release_year' END,
+  CASE WHEN d.budgets = 0 THEN 'no_budget' END, CASE WHEN d.revenues = 0 THEN 'no_revenue' END], lambda x: x IS NOT NULL) AS reasons
+FROM ids i LEFT JOIN c USING (film_id) LEFT JOIN d USING (film_id) WHERE i.film_id NOT IN (SELECT film_id FROM films)
+UNION ALL SELECT NULL, id_tmdb, list_filter(['no_imdb_id', 'no_credits', CASE WHEN budgets = 0 THEN 'no_budget' END,
+  CASE WHEN revenues = 0 THEN 'no_revenue' END], lambda x: x IS NOT NULL) FROM n"""

@@ -28,6 +28,18 @@ JOIN dim_rental_car a ON f.car_id = a.car_id
 JOIN dim_rental_fuel u ON f.fuel_id = u.fuel_id
 JOIN dim_rental_seller s ON f.seller_id = s.seller_id"""
 
+# A rental holds its car from its first date on for as many dates as it has days.
+FLEET_QUERY = """
+WITH held AS (
+  SELECT f.car_id, f.daily_rate, explode(sequence(f.rental_date, date_add(f.rental_date, f.days - 1))) AS day
+  FROM fact_rental f
+  WHERE f.days >= 1 AND f.customer_id IS NOT NULL AND f.fuel_id IS NOT NULL AND f.seller_id IS NOT NULL),
+car_days AS (SELECT car_id, day, count(*) AS rentals, sum(daily_rate) AS revenue FROM held GROUP BY car_id, day)
+SELECT CAST(trunc(d.day, 'MM') AS DATE) AS month, a.car_class, sum(d.rentals) AS rented_days, count(*) AS busy_days,
+       CAST(sum(d.revenue) AS DECIMAL(38,2)) AS revenue
+FROM car_days d JOIN dim_rental_car a ON d.car_id = a.car_id
+GROUP BY month, a.car_class"""
+
 
 class BrokenKeys(RuntimeError):
     """The written tables have repeated ids or rentals whose ids are in no entity table."""
@@ -48,7 +60,7 @@ def split_rentals(wide: DataFrame) -> dict[str, DataFrame]:
     latest = F.struct("rental_date", "rental_id")
     out = {name: wide.groupBy(f"{name}_id").agg(F.max_by(F.struct(*columns), latest).alias("_last")).select(f"{name}_id", "_last.*")
            for name, columns in ENTITIES.items()}
-    out["rental"] = wide.select("rental_id", moment("rental_date", "rental_time").alias("rented_at"),
+    out["rental"] = wide.select("rental_id", "rental_date", moment("rental_date", "rental_time").alias("rented_at"),
                                 moment("return_date", "return_time").alias("returned_at"), "days", "daily_rate",
                                 *[f"{name}_id" for name in ENTITIES])
     return out
@@ -75,3 +87,10 @@ def rental_star(spark: SparkSession, root: str) -> DataFrame:
     """Every rental with its customer, car, fuel and seller, read through the star's views."""
     run_rental_job(spark, table(spark, root, "car_rentals"), scratch_path(spark, "rentals"))
     return spark.sql(STAR_QUERY)
+
+
+def fleet_utilisation(spark: SparkSession, root: str) -> DataFrame:
+    """Per month and car class: days rented, days on which a car was out (their difference is double
+    bookings) and what the days earned, answered from the star's views."""
+    run_rental_job(spark, table(spark, root, "car_rentals"), scratch_path(spark, "rentals"))
+    return spark.sql(FLEET_QUERY)

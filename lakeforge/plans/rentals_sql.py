@@ -22,3 +22,10 @@ SELECT r.rental_id, {_moment('r.rental_date', 'r.rental_time')} AS rented_at,
   r.fuel_id, fuel.fuel_type, r.seller_id, seller.seller_name, seller.seller_sex, seller.seller_state
 FROM car_rentals r JOIN customer ON r.customer_id = customer.customer_id JOIN car ON r.car_id = car.car_id
   JOIN fuel ON r.fuel_id = fuel.fuel_id JOIN seller ON r.seller_id = seller.seller_id"""
+
+FLEET_UTILISATION_SQL = "WITH " + _last("car", ["car_class"]) + """,
+d AS (SELECT r.car_id, car.car_class, r.daily_rate, r.rental_date + i::INTEGER AS day
+  FROM car_rentals r JOIN car ON r.car_id = car.car_id, range(r.days) t(i) WHERE r.days >= 1 AND r.customer_id IS NOT NULL
+  AND r.fuel_id IS NOT NULL AND r.seller_id IS NOT NULL)
+SELECT date_trunc('month', day)::DATE AS month, car_class, count(*) AS rented_days, count(DISTINCT (car_id, day)) AS busy_days,
+  sum(daily_rate) AS revenue FROM d GROUP BY month, car_class"""

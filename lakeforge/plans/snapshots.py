@@ -6,7 +6,7 @@ the earlier copy: only rows with the file's latest ``landed_at`` count, exact re
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,3 +44,29 @@ def summarize_files(rows: DataFrame) -> DataFrame:
 
 def sales_snapshot_summary(spark: SparkSession, root: str) -> DataFrame:
     return summarize_files(table(spark, root, "sales_snapshots"))
+
+
+def restatements(rows: DataFrame) -> DataFrame:
+    """Credits and debits each file posts: a new sale credits its amount, a sale whose amount differs from
+    the one in the store's last earlier file that holds it credits the new amount and debits the old.
+
+    The windows run over one sale's files, so no partition grows with a store.
+    """
+    versions = rows.groupBy(*FILE_KEY, "sale_id").agg(
+        F.max_by(F.col("quantity") * F.col("unit_price"), F.struct("landed_at", "line_no", "quantity", "unit_price")).alias("amount"))
+    files = Window.partitionBy("store_id", "sale_id").orderBy("snapshot_date")
+    posted = versions.select(*FILE_KEY, "amount", F.lag("amount").over(files).alias("earlier"),
+                             (F.row_number().over(files) == 1).alias("is_new"))
+    revised = ~F.col("is_new") & ~F.col("amount").eqNullSafe(F.col("earlier"))
+
+    def total(amount: str, where) -> Column:
+        return F.coalesce(F.sum(F.when(where, F.col(amount))), F.lit(0)).cast("decimal(38,2)")
+
+    out = posted.groupBy(*FILE_KEY).agg(F.count_if("is_new").alias("new_sales"), F.count_if(revised).alias("revised_sales"),
+                                        total("amount", F.col("is_new") | revised).alias("credits"), total("earlier", revised).alias("debits"))
+    return out.withColumn("balance", (F.col("credits") - F.col("debits")).cast("decimal(38,2)"))
+
+
+def sales_restatements(spark: SparkSession, root: str) -> DataFrame:
+    """How much revenue each daily sales file adds, and how much it corrects."""
+    return restatements(table(spark, root, "sales_snapshots"))

@@ -7,11 +7,20 @@ import os
 import pytest
 
 from tests.oracle import compare
-from lakeforge.plans import (accidents, accidents_sql, apps, apps_sql, books, books_sql, box_office, box_office_sql,
+from lakeforge.plans import (accidents, accidents_sql, apps, apps_sql, artists, artists_sql, books, books_sql, box_office, box_office_sql,
                              extraction, extraction_sql, film_reports, films, films_sql, names, names_sql, rentals,
                              rentals_sql, snapshots, snapshots_sql, store, store_sql)
 
 CASES = [
+    (film_reports.similar_titles, films_sql.SIMILAR_TITLES_SQL),
+    (film_reports.executive_report, films_sql.EXECUTIVE_REPORT_SQL),
+    (films.model_exclusions, films_sql.MODEL_EXCLUSIONS_SQL),
+    (artists.artist_known_titles, artists_sql.ARTIST_KNOWN_TITLES_SQL),
+    (artists.artist_identities, artists_sql.ARTIST_IDENTITIES_SQL),
+    (artists.cast_track_record, artists_sql.CAST_TRACK_RECORD_SQL),
+    (extraction.extraction_retry_plan, extraction_sql.EXTRACTION_RETRY_PLAN_SQL),
+    (rentals.fleet_utilisation, rentals_sql.FLEET_UTILISATION_SQL),
+    (snapshots.sales_restatements, snapshots_sql.SALES_RESTATEMENTS_SQL),
     (rentals.rental_star, rentals_sql.RENTAL_STAR_SQL),
     (film_reports.language_performance, films_sql.LANGUAGE_PERFORMANCE_SQL),
     (film_reports.artist_career_span, films_sql.ARTIST_CAREER_SPAN_SQL),
