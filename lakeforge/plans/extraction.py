@@ -178,9 +178,9 @@ def pages_to_fetch(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
     results = F.from_json("payload", "results array<string>").results
     asked = F.when(F.col("page") <= max_pages, F.col("page"))
     slices = pages.groupBy(*SLICE).agg(
-        F.least(F.max("total_pages"), F.lit(max_pages)).alias("total"), F.collect_set(asked).alias("asked"),
+        F.max("total_pages").alias("total"), F.collect_set(asked).alias("asked"),
         F.collect_set(F.when((F.col("status") == 200) & results.isNotNull(), asked)).alias("good"))
-    reported = F.when(F.col("total") >= 1, F.sequence(F.lit(1), F.col("total"))).otherwise(F.array().cast("array<int>"))
+    reported = F.when(F.col("total") >= 1, F.sequence(F.lit(1), F.least("total", F.lit(max_pages)))).otherwise(F.array().cast("array<int>"))
     return slices.select(*SLICE, F.explode(F.array_except(F.array_union(reported, F.col("asked")), F.col("good"))).alias("page"))
 
 

@@ -61,7 +61,7 @@ SELECT genre_code, period_start, count(*) AS listed, count(d.id_tmdb) AS with_de
 EXTRACTION_RETRY_PLAN_SQL = "WITH " + LISTING_ITEMS_CTE + """,
 top AS (SELECT run_id, genre_code, period_start, max(total_pages) AS total FROM listing_pages GROUP BY ALL),
 due AS (SELECT run_id, genre_code, period_start, unnest(range(1, least(total, 500) + 1))::INTEGER AS page FROM top
-  UNION SELECT run_id, genre_code, period_start, page FROM listing_pages WHERE page <= 500),
+  WHERE total IS NOT NULL UNION SELECT run_id, genre_code, period_start, page FROM listing_pages WHERE page <= 500),
 good AS (SELECT run_id, genre_code, period_start, page FROM listing_pages WHERE status = 200
   AND CASE WHEN json_valid(payload) THEN json_type(payload, '$.results') = 'ARRAY' END)
 SELECT 'page' AS kind, *, NULL::BIGINT AS id_tmdb FROM (SELECT * FROM due EXCEPT SELECT * FROM good)
