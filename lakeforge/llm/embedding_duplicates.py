@@ -6,6 +6,8 @@ hashing), and vectors of one label that agree in a whole chunk are compared by c
 components.  The number of tables follows from how often a bit flips between vectors that are just
 similar enough, measured on the sample, and from the share of pairs that may be missed.
 
+Codes are learnt for the most common vector length.  Vectors of other lengths get signs against random planes.
+
 Equal vectors count as one with copies.  Large buckets are compared as a grid of small blocks, which
 return counts and spanning links, never all pairs.
 """
@@ -56,6 +58,19 @@ def learn_rotation(vectors: np.ndarray, seed: int, steps: int = 25) -> np.ndarra
     return rotation
 
 
+def tables_needed(flips: float, width: int, missed: float) -> int:
+    """Tables in which vectors whose bits differ with chance ``flips`` meet, but for a share ``missed``."""
+    meets = max((1 - min(flips, 0.5)) ** width, 1e-6)
+    return 1 if meets >= 1 else max(1, math.ceil(math.log(missed) / math.log(1 - meets)))
+
+
+def random_codes(size: int, width: int, least: float, missed: float) -> Codes:
+    """Codes for vectors of ``size`` components from random planes, which need no sample: a plane parts two
+    vectors with a chance in proportion to their angle."""
+    tables = tables_needed(math.acos(least) / math.pi, width, missed)
+    return Codes(np.zeros(size), [np.random.default_rng(size).normal(size=(size, tables * width))], width, tables)
+
+
 def learn_codes(sample: np.ndarray, rows: int, least: float, missed: float) -> Codes:
     """Codes for ``rows`` vectors of one label, by which at most a share ``missed`` of the pairs with
     cosine ``least`` never meet."""
@@ -67,8 +82,7 @@ def learn_codes(sample: np.ndarray, rows: int, least: float, missed: float) -> C
     first = learn_rotation(vectors - center, 0)
     flips = float((((vectors - center) @ first > 0) != ((partner - center) @ first > 0)).mean())
     width = min(max(4, math.ceil(math.log2(max(rows, 1) / BUCKET + 1))), 24)
-    meets = max((1 - min(flips, 0.5)) ** width, 1e-6)
-    tables = 1 if meets >= 1 else max(1, math.ceil(math.log(missed) / math.log(1 - meets)))
+    tables = tables_needed(flips, width, missed)
     rotations = [first] + [learn_rotation(vectors - center, k) for k in range(1, -(-tables * width // size))]
     return Codes(center, rotations, width, tables)
 
@@ -116,14 +130,16 @@ def near_vectors(vectors: DataFrame, least: float = 0.93, missed: float = 1e-4,
         counts = nodes.select("node", F.lit(0).cast("bigint").alias("links"), single.alias("component"))
     else:
         chance = F.shiftrightunsigned(F.xxhash64("node"), 11) / F.lit(float(1 << 53))
-        codes = learn_codes(matrix(nodes.where(chance <= max(sample, 2) / total).select("embedding").toPandas()["embedding"])
-                            if total > sample else matrix(nodes.select("embedding").toPandas()["embedding"]),
-                            largest, least, missed)
+        common = nodes.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
+        alike = nodes.where(F.size("embedding") == common["size"]).select("embedding", "node")
+        learnt = alike.where(chance <= max(sample, 2) / common["count"]) if common["count"] > sample else alike
+        codes = learn_codes(matrix(learnt.select("embedding").toPandas()["embedding"]), largest, least, missed)
 
         def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
-                if len(batch):
-                    yield batch.assign(chunks=list(codes.chunks(unit(matrix(batch["embedding"])))))
+                for size, part in batch.groupby(batch["embedding"].map(len)):
+                    own = codes if size == common["size"] else random_codes(size, codes.width, least, missed)
+                    yield part.assign(chunks=list(own.chunks(unit(matrix(part["embedding"])))))
 
         def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for cell in cells(batches, "key"):
@@ -132,7 +148,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.93, missed: float = 1e-4,
         kind = nodes.schema["label"].dataType.simpleString()
         coded = nodes.select("node", "copies", "label", "embedding").mapInPandas(
             encode, f"node bigint, copies bigint, label {kind}, embedding array<double>, chunks array<int>").checkpoint()
-        posts = coded.select("*", F.posexplode("chunks").alias("at", "value")).withColumn("key", F.xxhash64("label", "at", "value"))
+        posts = coded.select("*", F.posexplode("chunks").alias("at", "value")).withColumn("key", F.xxhash64("label", F.size("embedding"), "at", "value"))
         met = posts.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
         dealt = spread(posts.join(met, "key"), "key", F.xxhash64("node"), F.col("n"), F.col("n"), F.lit(True), CELL)
         found = (dealt.select("key", "_i", "_j", "_side", "node", "copies", "at", "chunks", "embedding")

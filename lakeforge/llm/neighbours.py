@@ -7,7 +7,8 @@ two rankings.  The best of them are ranked anew by inner product on the original
 
 Equal vectors are indexed once, with the ids of their rows, so that copies crowd out neither other vectors
 nor other pivots.  Vectors get one more component that brings all to the same length, so that the nearest direction is
-the one with the largest inner product.  Queries and vectors are dealt to blocks of bounded size.
+the one with the largest inner product.  Queries and vectors of one length are dealt to blocks of bounded size, each with pivots
+drawn from its own vectors by their hash.
 """
 
 from __future__ import annotations
@@ -57,9 +58,9 @@ class PivotFiles:
         return np.argpartition(-score, count)[:count]
 
 
-def _lift(rows: np.ndarray, longest: float) -> np.ndarray:
-    rest = np.sqrt(np.maximum(0, longest ** 2 - (rows ** 2).sum(1)))
-    return np.c_[rows, rest] / longest
+def _lift(rows: np.ndarray) -> np.ndarray:
+    squares = (rows ** 2).sum(1)
+    return np.c_[rows, np.sqrt(squares.max() - squares)] / np.sqrt(squares.max())
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
@@ -79,18 +80,16 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     nodes = rows.groupBy("node").agg(F.first("embedding").alias("embedding")).join(ids, "node").checkpoint()
     asked = usable(queries.select("vec_id", "embedding")).dropDuplicates(["vec_id"]).withColumn(
         "embedding", F.col("embedding").cast("array<double>")).checkpoint()
-    length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x * x))
-    longest = nodes.agg(F.max(length)).first()[0] or 1.0
-    chosen = nodes.orderBy("node").limit(PIVOTS).select("embedding").toPandas()
-    pivots = _lift(matrix(chosen["embedding"]), longest) if len(chosen) else np.zeros((0, 1))
 
     def search(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
+        block = block.sort_values("vec_id")  # vectors carry their hash there
         is_query = block["query"].to_numpy()
         data = matrix(block["embedding"])
         own, own_ids = data[~is_query], block["ids"][~is_query].to_list()
         found: list[Sequence] = []
         if len(own) and is_query.any():
-            files = PivotFiles(_lift(own, longest), pivots)
+            lifted = _lift(own)
+            files = PivotFiles(lifted, lifted[:PIVOTS])
             asking = data[is_query]
             for query, name, near in zip(asking, block["vec_id"][is_query], files.order(np.c_[unit(asking), np.zeros(len(asking))])):
                 at = files.candidates(near, max(LEAST, int(SHARE * len(own))))
@@ -111,10 +110,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     dealt = (asked.select(F.lit(True).alias("query"), "vec_id", F.lit(None).cast(nodes.schema["ids"].dataType).alias("ids"), "embedding",
                           F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(across)).alias("i"),
                           F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(down - 1).cast("bigint"))).alias("j"))
-             .unionByName(nodes.select(F.lit(False).alias("query"), F.lit(0).cast(asked.schema["vec_id"].dataType).alias("vec_id"), "ids", "embedding",
+             .unionByName(nodes.select(F.lit(False).alias("query"), F.col("node").alias("vec_id"), "ids", "embedding",
                                        F.pmod("node", F.lit(down)).alias("j"),
                                        F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(across - 1).cast("bigint"))).alias("i"))))
-    found = dealt.groupBy("i", "j").applyInPandas(search, "query_id bigint, vec_id bigint, score double")
+    found = dealt.groupBy(F.size("embedding"), "i", "j").applyInPandas(search, "query_id bigint, vec_id bigint, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

@@ -11,13 +11,11 @@ LARGEST = 1.0e150  # larger components have no square; no single-precision value
 
 
 def usable(vectors: DataFrame) -> DataFrame:
-    """Rows whose ``embedding`` has a direction: not NULL, empty or zero, only finite components, and as
-    many of them as most vectors have.  ``vec_id`` must be known too."""
-    sound = vectors.where("vec_id is not null and size(embedding) > 0").where(
+    """Rows whose ``embedding`` has a direction: not NULL, empty or zero, and only finite components.
+    ``vec_id`` must be known too.  Vectors of different lengths are never compared."""
+    return vectors.where("vec_id is not null and size(embedding) > 0").where(
         F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) <= LARGEST))
         & F.exists("embedding", lambda x: x != 0))
-    lengths = sound.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").limit(1).collect()
-    return sound.where(F.size("embedding") == (lengths[0].n if lengths else 0))
 
 
 def matrix(column: pd.Series) -> np.ndarray:

@@ -116,3 +116,16 @@ def test_vector_components_equal_brute_force(spark):
 
 def test_no_vectors(spark):
     assert near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label string")).count() == 0
+
+
+def test_vectors_of_every_length_link_with_their_like(spark):
+    rng = np.random.default_rng(8)
+    bases = [rng.normal(size=size) for size in [16] * 60 + [5] * 20 + [1, 2, 40]]
+    vectors = [b + rng.normal(size=len(b)) * 0.05 * k for b in bases for k in range(3)]
+    rows = spark.createDataFrame([(i, v.tolist(), "l") for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label string")
+
+    def linked(a, b):
+        return len(a) == len(b) and a @ b / np.linalg.norm(a) / np.linalg.norm(b) >= 0.93
+
+    expected = {i: sum(linked(a, b) for b in vectors) - 1 for i, a in enumerate(vectors)}
+    assert {r.vec_id: r.n_links for r in near_vectors(rows).collect()} == expected

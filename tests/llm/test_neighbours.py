@@ -65,3 +65,10 @@ def test_ids_and_components_of_any_size(spark):
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
     found = nearest(table, table, k=2).collect()
     assert {(r.query_id, r.vec_id) for r in found} == {(a, b) for a, _ in rows for b, _ in rows if a != b}
+
+
+def test_vectors_are_compared_with_those_of_their_length(spark):
+    rows = spark.createDataFrame([(1, [1.0, 0.0]), (2, [1.0, 2.0]), (3, [1.0, 0.0, 5.0]), (4, [2.0, 0.0, 1.0]), (5, [1.0]), (6, [3.0, 1.0])], SCHEMA)
+    found = nearest(rows, rows).orderBy("query_id", "rank").collect()
+    assert [(r.query_id, r.vec_id, r.score) for r in found] == [
+        (1, 6, 3.0), (1, 2, 1.0), (2, 6, 5.0), (2, 1, 1.0), (3, 4, 7.0), (4, 3, 7.0), (6, 2, 5.0), (6, 1, 3.0)]
